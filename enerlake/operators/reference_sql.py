@@ -48,4 +48,4 @@ def reference_sql(name: str) -> str:
     body = _read(name)[1]
     if not ctes:
         return body
-    return "WITH " + ",\n".join(ctes) + "\n" + body
+    return "WITH " + ",\n".join(ctes) + "\nSELECT * FROM (\n" + body + "\n)"
