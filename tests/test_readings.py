@@ -9,7 +9,7 @@ from enerlake.plans import jobs
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
-SCALES = ["sf0.01"]
+SCALES = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
