@@ -22,6 +22,11 @@ READ_KEY = ["meter_ref", "channel", "ts"]
 TYPED_COLUMNS = ["read_id", "meter_ref", "channel", "ts", "value_wh", "status", "file_name", "received_at"]
 CLEAN_COLUMNS = ["meter_ref", "channel", "ts", "value_wh", "status", "read_id", "received_at"]
 QUARANTINE_COLUMNS = ["read_id", "reason", "file_name", "received_at"]
+CLEAN_SCHEMA = (
+    "meter_ref string, channel string, ts timestamp, value_wh double, status string, "
+    "read_id bigint, received_at timestamp"
+)
+QUARANTINE_SCHEMA = "read_id bigint, reason string, file_name string, received_at timestamp"
 
 # Validation checks in the order they are applied; the first failing one is
 # the reason a line is rejected.

@@ -13,12 +13,22 @@ from __future__ import annotations
 from functools import lru_cache
 from pathlib import Path
 
-SQL_DIR = Path(__file__).resolve().parent
+PACKAGE_DIR = Path(__file__).resolve().parent.parent
+# Folders holding reference statements, beside the code of their jobs.
+SQL_DIRS = (PACKAGE_DIR / "operators", PACKAGE_DIR / "streaming")
+
+
+def _path(name: str) -> Path:
+    for folder in SQL_DIRS:
+        candidate = folder / f"{name}.sql"
+        if candidate.exists():
+            return candidate
+    raise FileNotFoundError(f"no reference SQL named {name}")
 
 
 @lru_cache(maxsize=None)
 def _read(name: str) -> tuple[tuple[str, ...], str]:
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    text = _path(name).read_text()
     uses: tuple[str, ...] = ()
     first = text.lstrip().splitlines()[0] if text.strip() else ""
     if first.startswith("-- uses:"):
@@ -28,7 +38,7 @@ def _read(name: str) -> tuple[tuple[str, ...], str]:
 
 def available() -> list[str]:
     """Names of every reference statement."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for folder in SQL_DIRS for p in folder.glob("*.sql"))
 
 
 def _order(name: str, seen: list[str], stack: tuple[str, ...] = ()) -> None:
