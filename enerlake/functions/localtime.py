@@ -18,19 +18,19 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_MINUTE = 60_000_000
 
-# The three text formats of a delivered interval start.
-LOCAL_SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"  # e.g. 2024-01-05 10:30:00, local wall time
-LOCAL_MINUTES_FORMAT = "dd/MM/yyyy HH:mm"  # e.g. 05/01/2024 10:30, local wall time
-ISO_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"  # e.g. 2024-01-05T10:30:00+01:00
+# The three text formats of a delivered interval start, as strict patterns.
+LOCAL_SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"  # 2024-01-05 10:30:00, local
+LOCAL_MINUTES_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"  # 05/01/2024 10:30, local
+ISO_OFFSET_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"  # ...T10:30:00+01:00
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _wall_as_utc(text: Column, fmt: str) -> Column:
-    """Parse a zone-less text as if it were UTC: the wall clock as an instant."""
-    return F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(fmt + " XXX"))
+def _utc_text_to_instant(text: Column) -> Column:
+    """Spark's own string-to-timestamp cast; null for impossible calendar values."""
+    return text.try_cast("timestamp")
 
 
 def wall_to_instant(wall_as_utc: Column, zone: str = LOCAL_TZ) -> Column:
@@ -45,8 +45,9 @@ def wall_to_instant(wall_as_utc: Column, zone: str = LOCAL_TZ) -> Column:
 
 
 def parse_iso_offset_time(text: Column | str) -> Column:
-    """ISO 8601 text with an explicit offset, as an instant."""
-    return F.try_to_timestamp(_col(text), F.lit(ISO_OFFSET_FORMAT))
+    """ISO 8601 text with an explicit offset (``YYYY-MM-DDTHH:MM:SS+HH:MM``), as an instant."""
+    text = _col(text)
+    return F.when(text.rlike(ISO_OFFSET_PATTERN), _utc_text_to_instant(text))
 
 
 def parse_delivery_time(text: Column | str, zone: str = LOCAL_TZ) -> Column:
@@ -55,11 +56,18 @@ def parse_delivery_time(text: Column | str, zone: str = LOCAL_TZ) -> Column:
     Accepts ``YYYY-MM-DD HH:MM:SS`` and ``DD/MM/YYYY HH:MM`` as wall time in
     ``zone`` and ``YYYY-MM-DDTHH:MM:SS+HH:MM`` with its own offset. Anything
     else, impossible calendar values and wall times skipped by the zone give
-    null.
+    null. Each text is parsed only by the format whose exact shape it has,
+    with Spark's built-in cast (a wall time is read as UTC and then moved to
+    ``zone``), so no parse is attempted that is bound to fail.
     """
     text = _col(text)
-    wall = F.coalesce(_wall_as_utc(text, LOCAL_SECONDS_FORMAT), _wall_as_utc(text, LOCAL_MINUTES_FORMAT))
-    return F.coalesce(parse_iso_offset_time(text), wall_to_instant(wall, zone))
+    seconds = F.when(text.rlike(LOCAL_SECONDS_PATTERN), _utc_text_to_instant(F.concat(text, F.lit("Z"))))
+    reordered = F.concat(
+        F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"), F.substring(text, 1, 2),
+        F.lit(" "), F.substring(text, 12, 5), F.lit(":00Z"),
+    )
+    minutes = F.when(text.rlike(LOCAL_MINUTES_PATTERN), _utc_text_to_instant(reordered))
+    return F.coalesce(parse_iso_offset_time(text), wall_to_instant(F.coalesce(seconds, minutes), zone))
 
 
 def local_micros(ts: Column | str, zone: str = LOCAL_TZ) -> Column:

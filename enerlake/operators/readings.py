@@ -69,23 +69,33 @@ def _first_failure(meter: Column, ts: Column, number: Column, value_wh: Column)
 
 
 def valid_lines(raw: DataFrame) -> DataFrame:
-    """Valid typed lines, repeats still present (cheap input for current_reads)."""
+    """Valid typed lines, repeats still present."""
     return validate_lines(raw).where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
+def _one_per_read_id(validated: DataFrame) -> DataFrame:
+    """One row per read_id (repeated lines are identical copies)."""
+    rest = [c for c in TYPED_COLUMNS if c != "read_id"] + ["reason"]
+    return validated.groupBy("read_id").agg(F.max(F.struct(*rest)).alias("line")).select("read_id", "line.*")
+
+
 def load_typed(raw: DataFrame) -> DataFrame:
-    """Each valid line once, keyed by ``read_id``; corrections stay separate rows."""
-    return valid_lines(raw).dropDuplicates(["read_id"])
+    """Each valid line once, keyed by ``read_id``; corrections stay separate rows.
+
+    Validity is tested after the grouping, so Catalyst cannot push the test
+    below it and every line is typed exactly once.
+    """
+    once = _one_per_read_id(validate_lines(raw))
+    return once.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Each invalid line once with the first reason it fails."""
-    return (
-        validate_lines(raw)
-        .where(F.col("reason").isNotNull())
-        .select(*QUARANTINE_COLUMNS)
-        .dropDuplicates(["read_id"])
-    )
+    once = _one_per_read_id(validate_lines(raw))
+    return once.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
+_WINNER_FIELDS = ("received_at", "read_id", "value_wh", "status")
 
 
 def current_reads(lines: DataFrame) -> DataFrame:
@@ -96,12 +106,26 @@ def current_reads(lines: DataFrame) -> DataFrame:
     struct compares field by field, so one aggregation with map-side partial
     combining picks it; no window and no second pass.
     """
-    winner = F.max(F.struct("received_at", "read_id", "value_wh", "status")).alias("w")
+    winner = F.max(F.struct(*_WINNER_FIELDS)).alias("w")
     return lines.groupBy(*READ_KEY).agg(winner).select(
         "meter_ref", "channel", "ts", "w.value_wh", "w.status", "w.read_id", "w.received_at"
     )
 
 
 def clean_reads(raw: DataFrame) -> DataFrame:
-    """One current valid reading per meter, channel and instant."""
-    return current_reads(valid_lines(raw))
+    """One current valid reading per meter, channel and instant.
+
+    Invalid lines take part in the grouping with no candidate (their max
+    ignores them) and the groups left without one are dropped afterwards: a
+    filter on validity before the grouping would be pushed into the scan
+    and make Spark type every line twice.
+    """
+    valid = F.col("reason").isNull()
+    winner = F.max(F.when(valid, F.struct(*_WINNER_FIELDS))).alias("w")
+    return (
+        validate_lines(raw)
+        .groupBy(*READ_KEY)
+        .agg(winner)
+        .where(F.col("w").isNotNull())
+        .select("meter_ref", "channel", "ts", "w.value_wh", "w.status", "w.read_id", "w.received_at")
+    )

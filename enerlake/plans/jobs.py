@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enerlake.operators import consumption, contracts, curves, quality, readings, register, series, weather
-from enerlake.sources.tables import read_table
+from enerlake.operators import clustering, consumption, contracts, curves, forecast, quality, readings, register, series, weather
+from enerlake.sources.tables import read_table, spread_narrow_scan
 
 
 def _reads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "meter_reads")
+    return spread_narrow_scan(read_table(spark, base_dir, "meter_reads"))
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -258,3 +258,19 @@ def curve_peak_days(spark: SparkSession, base_dir: str) -> DataFrame:
 def curve_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly published energy with area and profile subtotals."""
     return curves.area_energy_rollup(curves.daily_energy(_curves(spark, base_dir)))
+
+
+# Models -----------------------------------------------------------------------
+
+def shape_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete meter days clustered by the shape of their load curve (k = 4)."""
+    return clustering.load_shape_clusters(_clean(spark, base_dir))
+
+
+def next_day_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each meter's energy forecast for the day after its last complete day."""
+    clean = _clean(spark, base_dir)
+    versions = _versions(spark, base_dir)
+    dd = _degree_days(spark, base_dir)
+    mw = weather.meter_weather_daily(consumption.daily_energy(clean), versions, dd)
+    return forecast.forecast_next_day(mw, series.complete_days(clean), versions, dd)

@@ -17,6 +17,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer splits than cores.
+
+    A Parquet file is split by row groups; a table written as one large row
+    group is read by a single task, which would then also run all of the
+    per-row typing. Below the cluster's default parallelism the rows are
+    redistributed round-robin first; a scan with enough splits (any large
+    table) is returned unchanged. Only planning is needed to count the
+    splits, no job runs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, path).meter_reads``."""
 
