@@ -79,3 +79,17 @@ def assert_same_rows(df: DataFrame, con, sql: str, digits: int = 12, float_cols_
         only_s = list((s_count - d_count).elements())[:5]
         only_d = list((d_count - s_count).elements())[:5]
         raise AssertionError(f"rows differ\nonly in spark: {only_s}\nonly in reference: {only_d}")
+
+
+def assert_same_dataframes(left: DataFrame, right: DataFrame, digits: int = 12):
+    """Two DataFrames hold the same rows, as multisets (same column order)."""
+    l_cols, l_rows = spark_rows(left)
+    r_cols, r_rows = spark_rows(right.select(*l_cols))
+    assert len(l_rows) == len(r_rows), f"row count {len(l_rows)} vs {len(r_rows)}"
+    l_count = Counter(tuple(_norm(v, digits) for v in r) for r in l_rows)
+    r_count = Counter(tuple(_norm(v, digits) for v in r) for r in r_rows)
+    if l_count != r_count:
+        raise AssertionError(
+            f"rows differ\nonly left: {list((l_count - r_count).elements())[:5]}\n"
+            f"only right: {list((r_count - l_count).elements())[:5]}"
+        )
