@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from enerlake.functions.localtime import MICROS_PER_DAY, local_date, wall_to_instant
 from enerlake.functions.values import EXACT_TYPE
 from enerlake.operators.consumption import half_hourly
+from enerlake.settings import fresh_dir
+from enerlake.sources.tables import materialize
 
 HALF_HOUR_US = 30 * 60 * 1_000_000
 DEFAULT_MAX_GAP_US = 24 * 3_600_000_000
@@ -199,14 +201,18 @@ def rank_within(df: DataFrame, key: list[str], order: list, rank_col: str = "ran
     """Exact row number within ``key`` by ``order`` (a total order), skew-proof.
 
     Rows are range-partitioned on (key, order): the sampled bounds split a
-    key holding many rows over several partitions. Each row is numbered
-    within its (partition, key) run; a small table of run sizes, one row per
+    key holding many rows over several partitions, and each row's partition
+    is written down with it in the work folder. Each row is numbered within
+    its (partition, key) run; a small table of run sizes, one row per
     (partition, key), gives each run its offset within the key.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in key], *order).withColumn(
-        "_part", F.spark_partition_id()
+    # The partition of each row is written down once: both branches below
+    # read it, and recomputing the range shuffle could not be shared.
+    ranged = materialize(
+        df.repartitionByRange(n, *[F.col(k) for k in key], *order).withColumn("_part", F.spark_partition_id()),
+        fresh_dir(spark, "ranked"),
     )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *key).orderBy(*order))

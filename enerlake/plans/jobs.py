@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from enerlake.operators import clustering, consumption, contracts, curves, forecast, quality, readings, register, series, weather
-from enerlake.sources.tables import read_table, spread_narrow_scan
+from enerlake.settings import fresh_dir
+from enerlake.sources.tables import materialize, read_table, spread_narrow_scan
 
 
 def _reads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,6 +25,11 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return readings.clean_reads(_reads(spark, base_dir))
 
 
+def _clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current readings written once to the work folder, for jobs with several branches."""
+    return materialize(_clean(spark, base_dir), fresh_dir(spark, "clean-readings"))
+
+
 def _versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return contracts.meter_versions(read_table(spark, base_dir, "meters"))
 
@@ -118,12 +124,12 @@ def reading_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected and present half-hour readings per meter and local day."""
-    return series.daily_completeness(_clean(spark, base_dir))
+    return series.daily_completeness(_clean_table(spark, base_dir))
 
 
 def gap_filled_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete 30-minute series per meter, missing slots interpolated."""
-    return series.gap_fill_linear(_clean(spark, base_dir))
+    return series.gap_fill_linear(_clean_table(spark, base_dir))
 
 
 def rolling_week(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,12 +139,12 @@ def rolling_week(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duration_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each half-hourly meter's readings ranked from highest to lowest."""
-    return series.load_duration_curve(_clean(spark, base_dir))
+    return series.load_duration_curve(_clean_table(spark, base_dir))
 
 
 def daily_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete meter days far from the meter's median day (robust z-score)."""
-    clean = _clean(spark, base_dir)
+    clean = _clean_table(spark, base_dir)
     return weather.daily_anomalies(consumption.daily_energy(clean), series.complete_days(clean))
 
 
@@ -198,7 +204,7 @@ def degree_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def meter_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily energy next to its station's temperature and degree days."""
-    clean = _clean(spark, base_dir)
+    clean = _clean_table(spark, base_dir)
     return weather.meter_weather_daily(
         consumption.daily_energy(clean), _versions(spark, base_dir), _degree_days(spark, base_dir)
     )
@@ -206,7 +212,7 @@ def meter_weather(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def thermosensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Energy increase per heating degree day, per meter."""
-    clean = _clean(spark, base_dir)
+    clean = _clean_table(spark, base_dir)
     mw = weather.meter_weather_daily(
         consumption.daily_energy(clean), _versions(spark, base_dir), _degree_days(spark, base_dir)
     )
@@ -227,7 +233,7 @@ def register_consumption(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def register_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily register consumption against the half-hour curve."""
-    clean = _clean(spark, base_dir)
+    clean = _clean_table(spark, base_dir)
     return register.register_curve_reconcile(
         register_consumption(spark, base_dir), series.complete_days(clean), clean
     )
@@ -264,12 +270,12 @@ def curve_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shape_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete meter days clustered by the shape of their load curve (k = 4)."""
-    return clustering.load_shape_clusters(_clean(spark, base_dir))
+    return clustering.load_shape_clusters(_clean_table(spark, base_dir))
 
 
 def next_day_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each meter's energy forecast for the day after its last complete day."""
-    clean = _clean(spark, base_dir)
+    clean = _clean_table(spark, base_dir)
     versions = _versions(spark, base_dir)
     dd = _degree_days(spark, base_dir)
     mw = weather.meter_weather_daily(consumption.daily_energy(clean), versions, dd)

@@ -33,6 +33,19 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in ``folder`` and return a scan of it.
+
+    Used where a job reads the same derived data in several branches:
+    Spark does not reuse an exchange whose branches were pruned
+    differently, so without the written table each branch would recompute
+    the data from the raw input. The written table also cuts the lineage,
+    and scans of it get column pruning and filter pushdown.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, path).meter_reads``."""
 
