@@ -12,10 +12,17 @@ broadcasts the segments when their measured size is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from enerlake.functions.localtime import hhmm_minutes, local_date, local_time_of_day_minutes, month_start
+from enerlake.functions.localtime import (
+    hhmm_minutes,
+    local_date,
+    local_hour,
+    local_minute,
+    local_time_of_day_minutes,
+    month_start,
+)
 from enerlake.functions.values import exact_mean, exact_sum
 from enerlake.operators.consumption import half_hourly
 
@@ -25,6 +32,9 @@ VERSION_COLUMNS = [
 ]
 CONTRACT_FIELDS = ["profile", "power_band", "subscribed_kva", "tariff", "offpeak_code", "station_id"]
 
+# Band label of a profile's curve pooled over all its published bands.
+POOLED_BANDS = "*"
+
 # Largest tariff schedule table broadcast to every task.
 MAX_BROADCAST_SCHEDULE_ROWS = 100_000
 
@@ -220,6 +230,63 @@ def meter_coverage(clean: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def mean_by(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Count and exact mean of ``value`` per ``keys``."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), exact_mean(value).alias("mean"))
+def half_hour_slot(ts) -> Column:
+    """Local half-hour slot of the day, 0 to 47 (hour * 2, plus 1 from minute 30)."""
+    return (local_hour(ts) * 2 + F.when(local_minute(ts) >= 30, 1).otherwise(0)).cast("int")
+
+
+def _shares(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Share of each slot in the sum of the per-slot means, per ``keys``.
+
+    The window holds at most 48 rows per key (one per slot).
+    """
+    means = df.groupBy(*keys, "slot").agg(exact_mean(value).alias("mean"))
+    total = F.sum("mean").over(Window.partitionBy(*keys))
+    return means.select(*keys, "slot", F.when(total > 0, F.col("mean") / total).alias("share"))
+
+
+def profile_deviation(clean: DataFrame, versions: DataFrame, typed_curves: DataFrame) -> DataFrame:
+    """How far each meter's half-hour load shape is from its class's published curve.
+
+    The meter's shape is the share of each local half-hour slot in its mean
+    day (whole-meter readings). The class is the profile and power band of
+    the meter's latest contract version; its shape comes the same way from
+    the published mean curve of that profile and band (all areas and days
+    pooled), or, when that band is not published, from all published bands
+    of the profile (``curve_band`` is then ``*``). ``deviation`` is half the
+    sum of absolute share differences over the 48 slots: 0 for identical
+    shapes, 1 for disjoint ones.
+    """
+    t = half_hourly(clean).select("meter_ref", "value_wh", half_hour_slot("ts").alias("slot"))
+    meter_shape = _shares(t, ["meter_ref"], "value_wh")
+    counts = t.groupBy("meter_ref").agg(F.count(F.lit(1)).alias("n_readings"))
+    curves = typed_curves.where(F.col("mean_wh").isNotNull()).select(
+        "profile", "power_band", "mean_wh", half_hour_slot("ts").alias("slot")
+    )
+    class_shape = _shares(curves, ["profile", "power_band"], "mean_wh").unionByName(
+        _shares(curves.withColumn("power_band", F.lit(POOLED_BANDS)), ["profile", "power_band"], "mean_wh")
+    )
+    published = curves.select("profile", "power_band").distinct().withColumn("published", F.lit(True))
+    classes = (
+        latest_versions(versions).select("meter_ref", "profile", "power_band")
+        .join(published, ["profile", "power_band"], "left")
+        .withColumn("curve_band", F.when(F.col("published"), F.col("power_band")).otherwise(F.lit(POOLED_BANDS)))
+        .drop("published")
+    )
+    expected = classes.join(
+        class_shape.withColumnRenamed("power_band", "curve_band"), ["profile", "curve_band"]
+    ).select("meter_ref", "slot", F.col("share").alias("class_share"))
+    slots = meter_shape.withColumnRenamed("share", "meter_share").join(expected, ["meter_ref", "slot"], "full_outer")
+    with_class = slots.join(counts, "meter_ref").join(classes, "meter_ref")
+    m, c = F.coalesce(F.col("meter_share"), F.lit(0.0)), F.coalesce(F.col("class_share"), F.lit(0.0))
+    agg = with_class.groupBy("meter_ref", "profile", "power_band", "curve_band", "n_readings").agg(
+        (F.sum(F.abs(m - c)) / F.lit(2.0)).alias("deviation"),
+        F.max(F.struct(m, (-F.col("slot")).alias("neg"))).alias("mp"),
+        F.max(F.struct(c, (-F.col("slot")).alias("neg"))).alias("cp"),
+        F.count(F.col("class_share")).alias("class_slots"),
+    )
+    return agg.where(F.col("class_slots") > 0).select(
+        "meter_ref", "profile", "power_band", "curve_band", "n_readings", "deviation",
+        (-F.col("mp.neg")).cast("int").alias("meter_peak_slot"),
+        (-F.col("cp.neg")).cast("int").alias("class_peak_slot"),
+    )

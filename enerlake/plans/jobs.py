@@ -185,6 +185,11 @@ def rebuilt_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return contracts.profile_rebuild(_with_contract(spark, base_dir))
 
 
+def profile_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance of each meter's half-hour load shape from its class's published curve."""
+    return contracts.profile_deviation(_clean(spark, base_dir), _versions(spark, base_dir), _curves(spark, base_dir))
+
+
 def meter_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every meter seen in readings or the register, with its data span."""
     return contracts.meter_coverage(_clean(spark, base_dir), _versions(spark, base_dir))
