@@ -37,25 +37,28 @@ def validate_lines(raw: DataFrame) -> DataFrame:
     """Type every delivered line and attach the first failing check.
 
     One row per input row (repeats kept), with ``reason`` null for a valid
-    line. Only built-in expressions: the whole step stays in one generated
-    code stage next to the scan.
+    line. Parsing and checking are separate projections: each text is parsed
+    once, and the checks read the parsed columns (Catalyst keeps a costly
+    expression that is used several times in its own projection instead of
+    copying it into every use).
     """
-    meter = F.trim(F.col("meter_ref"))
-    ts = parse_delivery_time(F.col("ts_text"))
-    number = parse_number(F.col("value_text"))
-    value_wh = F.when(F.lower(F.col("unit")) == F.lit("kwh"), number * F.lit(1000.0)).otherwise(number)
-    reason = _first_failure(meter, ts, number, value_wh)
-    return raw.select(
+    parsed = raw.select(
         "read_id",
-        meter.alias("meter_ref"),
+        F.trim(F.col("meter_ref")).alias("meter_ref"),
         "channel",
-        ts.alias("ts"),
-        value_wh.alias("value_wh"),
+        parse_delivery_time(F.col("ts_text")).alias("ts"),
+        parse_number(F.col("value_text")).alias("_number"),
+        F.lower(F.col("unit")).alias("_unit"),
         "status",
         "file_name",
         "received_at",
-        reason.alias("reason"),
     )
+    typed = parsed.withColumn(
+        "value_wh",
+        F.when(F.col("_unit") == F.lit("kwh"), F.col("_number") * F.lit(1000.0)).otherwise(F.col("_number")),
+    )
+    reason = _first_failure(F.col("meter_ref"), F.col("ts"), F.col("_number"), F.col("value_wh"))
+    return typed.select(*TYPED_COLUMNS, reason.alias("reason"))
 
 
 def _first_failure(meter: Column, ts: Column, number: Column, value_wh: Column) -> Column:
