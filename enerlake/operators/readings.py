@@ -76,7 +76,7 @@ def valid_lines(raw: DataFrame) -> DataFrame:
     return validate_lines(raw).where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
-def _one_per_read_id(validated: DataFrame) -> DataFrame:
+def one_per_read_id(validated: DataFrame) -> DataFrame:
     """One row per read_id (repeated lines are identical copies)."""
     rest = [c for c in TYPED_COLUMNS if c != "read_id"] + ["reason"]
     return validated.groupBy("read_id").agg(F.max(F.struct(*rest)).alias("line")).select("read_id", "line.*")
@@ -88,13 +88,13 @@ def load_typed(raw: DataFrame) -> DataFrame:
     Validity is tested after the grouping, so Catalyst cannot push the test
     below it and every line is typed exactly once.
     """
-    once = _one_per_read_id(validate_lines(raw))
+    once = one_per_read_id(validate_lines(raw))
     return once.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Each invalid line once with the first reason it fails."""
-    once = _one_per_read_id(validate_lines(raw))
+    once = one_per_read_id(validate_lines(raw))
     return once.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
