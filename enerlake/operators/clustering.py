@@ -116,7 +116,7 @@ def kmeans_shapes(shapes: DataFrame, k: int = 4, max_iter: int = 50) -> tuple[Da
 
     Each iteration runs one job: every task assigns its shapes with numpy
     (Arrow batches) and emits ``k`` rows of partial sums; Spark adds them per
-    cluster, and only ``k`` rows of 48 sums reach the driver.
+    cluster, and only ``k`` rows of 48 sums reach the Spark driver.
     """
     spark = shapes.sparkSession
     work_dir(spark)
