@@ -66,21 +66,34 @@ def version_segments(versions: DataFrame) -> DataFrame:
 
     Segment bounds are every ``valid_from`` and every ``valid_to + 1``; the
     version in force on a segment is the covering version with the latest
-    ``valid_from``. Columns: meter_ref (trimmed), seg_from, seg_to (null when
-    open-ended), valid_from of the winner and the contract fields.
+    ``valid_from``. A meter's versions (a short contract history) are
+    gathered in one grouping and the segments built with array functions,
+    so the whole step is a single shuffle. Columns: meter_ref (trimmed),
+    seg_from, seg_to (null when open-ended), valid_from of the winner and the
+    contract fields.
     """
-    v = versions.select(F.trim("meter_ref").alias("meter_ref"), "valid_from", "valid_to", *CONTRACT_FIELDS)
-    bounds = v.select("meter_ref", F.col("valid_from").alias("b")).unionByName(
-        v.where(F.col("valid_to").isNotNull()).select("meter_ref", F.date_add("valid_to", 1).alias("b"))
-    ).distinct()
-    w = Window.partitionBy("meter_ref").orderBy("b")
-    segs = bounds.select("meter_ref", F.col("b").alias("seg_from"), F.date_sub(F.lead("b").over(w), 1).alias("seg_to"))
-    covering = segs.join(v, "meter_ref").where(
-        (F.col("valid_from") <= F.col("seg_from"))
-        & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("seg_from")))
+    v = versions.select(
+        F.trim("meter_ref").alias("meter_ref"),
+        F.struct("valid_from", "valid_to", *CONTRACT_FIELDS).alias("v"),
     )
-    winner = F.max(F.struct("valid_from", *CONTRACT_FIELDS)).alias("w")
-    return covering.groupBy("meter_ref", "seg_from", "seg_to").agg(winner).select(
+    per_meter = v.groupBy("meter_ref").agg(F.collect_list("v").alias("vs"))
+    starts = F.transform("vs", lambda x: x["valid_from"])
+    ends = F.transform(F.filter("vs", lambda x: x["valid_to"].isNotNull()), lambda x: F.date_add(x["valid_to"], 1))
+    bounds = per_meter.select("meter_ref", "vs", F.array_sort(F.array_distinct(F.concat(starts, ends))).alias("b"))
+    segs = bounds.select(
+        "meter_ref", "vs", F.col("b"), F.posexplode("b").alias("i", "seg_from")
+    ).select(
+        "meter_ref", "vs", "seg_from",
+        F.date_sub(F.get(F.col("b"), F.col("i") + 1), 1).alias("seg_to"),
+    )
+    covering = F.filter(
+        "vs",
+        lambda x: (x["valid_from"] <= F.col("seg_from"))
+        & (x["valid_to"].isNull() | (x["valid_to"] >= F.col("seg_from"))),
+    )
+    ranked = F.transform(covering, lambda x: F.struct(x["valid_from"].alias("valid_from"), *[x[c].alias(c) for c in CONTRACT_FIELDS]))
+    winner = F.array_max(ranked)
+    return segs.select("meter_ref", "seg_from", "seg_to", winner.alias("w")).where(F.col("w").isNotNull()).select(
         "meter_ref", "seg_from", "seg_to", "w.valid_from", *[f"w.{c}" for c in CONTRACT_FIELDS]
     )
 
