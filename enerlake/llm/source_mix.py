@@ -125,6 +125,18 @@ def mixed_words(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), block_w
     return known.select("row_no", "doc_id", "size", "source_size", "target"), pieces
 
 
+def taken_texts(rows: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``rows`` (row_no, text, ...) cut to the words the mix takes: one row for each time round that takes any.
+
+    The words keep the white space that follows them.
+    """
+    runs = pieces.groupBy("row_no", "round").agg(F.array_sort(F.collect_list(F.struct("first", "words"))).alias("runs"))
+    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), 0)
+    text = F.transform(F.array(words), lambda all_: F.array_join(F.transform(
+        "runs", lambda r: F.array_join(F.slice(all_, r["first"].cast("int") + 1, r["words"].cast("int")), "")), ""))[0]
+    return rows.join(runs, "row_no").withColumn("text", text).drop("runs", "round")
+
+
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, beside its source's size and target."""
     rows, pieces = mixed_words(documents(spark, data_dir))
