@@ -33,10 +33,10 @@ QUARANTINE_SCHEMA = "read_id bigint, reason string, file_name string, received_a
 REJECT_REASONS = ("missing_meter", "bad_time", "bad_value", "negative_value", "implausible_value")
 
 
-def validate_lines(raw: DataFrame) -> DataFrame:
+def validate_lines(raw: DataFrame, *carried: str) -> DataFrame:
     """Type every delivered line and attach the first failing check.
 
-    One row per input row (repeats kept), with ``reason`` null for a valid
+    ``carried`` names further columns to keep. One row per input row (repeats kept), with ``reason`` null for a valid
     line. Parsing and checking are separate projections: each text is parsed
     once, and the checks read the parsed columns (Catalyst keeps a costly
     expression that is used several times in its own projection instead of
@@ -52,13 +52,14 @@ def validate_lines(raw: DataFrame) -> DataFrame:
         "status",
         "file_name",
         "received_at",
+        *carried,
     )
     typed = parsed.withColumn(
         "value_wh",
         F.when(F.col("_unit") == F.lit("kwh"), F.col("_number") * F.lit(1000.0)).otherwise(F.col("_number")),
     )
     reason = _first_failure(F.col("meter_ref"), F.col("ts"), F.col("_number"), F.col("value_wh"))
-    return typed.select(*TYPED_COLUMNS, reason.alias("reason"))
+    return typed.select(*TYPED_COLUMNS, reason.alias("reason"), *carried)
 
 
 def _first_failure(meter: Column, ts: Column, number: Column, value_wh: Column) -> Column:

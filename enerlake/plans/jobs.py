@@ -279,9 +279,11 @@ def shape_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def next_day_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each meter's energy forecast for the day after its last complete day."""
+    """Each meter's energy forecast for the day after its last complete day; every meter with readings has one."""
     clean = _clean_table(spark, base_dir)
     versions = _versions(spark, base_dir)
     dd = _degree_days(spark, base_dir)
-    mw = weather.meter_weather_daily(consumption.daily_energy(clean), versions, dd)
+    daily = consumption.daily_energy(clean).select("meter_ref", "day", "total_wh")
+    known = weather.meter_weather_daily(daily, versions, dd).select("meter_ref", "day", "hdd")
+    mw = daily.join(known, ["meter_ref", "day"], "left")
     return forecast.forecast_next_day(mw, series.complete_days(clean), versions, dd)

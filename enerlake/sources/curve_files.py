@@ -9,10 +9,13 @@ silently turning into nulls.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from enerlake.functions.localtime import parse_iso_offset_time
 from enerlake.functions.values import parse_number
 
 # Columns of a curve file, in file order.
@@ -39,27 +42,22 @@ def read_curve_files(spark: SparkSession, path: str | list[str], sep: str = ";",
 
     Returns the profile-curve columns typed (``n_points`` and ``total_wh``
     bigint, ``mean_wh`` and ``representativity`` double, ``published_on``
-    date), with ``source_file``, ``line_text`` and ``reject_reason`` (null for
-    a good line). A line with the wrong number of fields gives
-    ``bad_field_count``; a field that is present but not a number gives
-    ``bad_number``.
+    date), with ``source_file``, ``line_text`` (the line as delivered) and
+    ``reject_reason`` (null for a good line). A line with the wrong number of
+    fields gives ``bad_field_count``; a field that is present but not a number
+    gives ``bad_number``; a slot time that is missing or cannot be read gives
+    ``bad_time``. Header lines, whose first field is ``horodate``, and empty
+    lines are left out.
     """
-    raw = (
-        spark.read.schema(CURVE_FILE_SCHEMA)
-        .option("header", "true")
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("source_file"))
-    )
-    fields = [F.col(c) for c in CURVE_FILE_COLUMNS]
-    line_text = F.coalesce(
-        F.col(CORRUPT_COLUMN), F.concat_ws(sep, *[F.coalesce(f, F.lit("")) for f in fields])
+    options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    lines = (
+        spark.read.option("encoding", encoding).text(path)
+        .select("value", F.col("_metadata.file_path").alias("source_file"))
+        .where((F.trim("value") != "") & ~F.lower("value").rlike(rf'^\W*horodate"?\s*({re.escape(sep)}|$)'))
     )
+    raw = lines.select("source_file", F.col("value").alias("line_text"),
+                       F.from_csv("value", F.lit(CURVE_FILE_SCHEMA.simpleString()[7:-1].replace(":", " ")), options).alias("x")
+                       ).select("source_file", "line_text", "x.*")
     n_points, total_wh = _integer(F.col("n_points")), _integer(F.col("total_wh"))
     mean_wh = parse_number(F.col("mean_wh"), decimal_comma)
     rep = parse_number(F.col("representativity"), decimal_comma)
@@ -75,12 +73,13 @@ def read_curve_files(spark: SparkSession, path: str | list[str], sep: str = ";",
             | bad("representativity", rep) | bad("published_on", published),
             F.lit("bad_number"),
         )
+        .when(parse_iso_offset_time("horodate").isNull(), F.lit("bad_time"))
     )
     return raw.select(
         "horodate", "area_code", "profile", "power_band",
         n_points.alias("n_points"), total_wh.alias("total_wh"),
         mean_wh.alias("mean_wh"), rep.alias("representativity"), published.alias("published_on"),
-        "source_file", line_text.alias("line_text"), reason.alias("reject_reason"),
+        "source_file", "line_text", reason.alias("reject_reason"),
     )
 
 

@@ -26,13 +26,16 @@ def test_small_file_with_bad_lines(spark, scratch):
         "2024-05-01T01:00:00+02:00;Z00001;RES2;6-9;5461;451474;82,672",                      # too few fields
         "2024-05-01T01:30:00+02:00;Z00001;RES2;6-9;5460;4l5305;76,063;0,7293;2024-06-10",   # bad number
         "2024-05-01 02:00;Z00001;RES2;6-9;5460;438767;80,360;0,9064;2024-06-10",             # bad time
+        ";Z00001;RES2;6-9;5460;438767;80,360;0,9064;2024-06-10",                             # no time
+        '2024-05-01T02:30:00+02:00;"Z00001";RES2;6-9;5460;"x";80,360;0,9064;2024-06-10',     # quoted bad number
     ]
     path = os.path.join(scratch, "Z00001_RES2-6-9.csv")
     with open(path, "w", encoding="iso-8859-1") as f:
         f.write(HEADER + "\n".join(lines) + "\n")
     parsed = read_curve_files(spark, path)
-    rejects = {r["reason"]: r["line_text"] for r in rejected_curve_lines(parsed).collect()}
-    assert rejects == {"bad_field_count": lines[3], "bad_number": lines[4]}
+    rejects = {r["line_text"]: r["reason"] for r in rejected_curve_lines(parsed).collect()}
+    assert rejects == {lines[3]: "bad_field_count", lines[4]: "bad_number", lines[5]: "bad_time",
+                       lines[6]: "bad_time", lines[7]: "bad_number"}
     out = os.path.join(scratch, "out")
     typed = curve_files_to_table(spark, path, out)
     rows = {r["ts"].isoformat(): r for r in typed.collect()}
@@ -40,7 +43,8 @@ def test_small_file_with_bad_lines(spark, scratch):
     first = [r for r in typed.collect() if r["total_wh"] is not None][0]
     assert (first["mean_wh"], first["representativity"], first["n_points"]) == (79.092, 0.7416, 5460)
     all_rejects = spark.read.parquet(os.path.join(out, "rejects"))
-    assert sorted(r["reason"] for r in all_rejects.collect()) == ["bad_field_count", "bad_number", "bad_time"]
+    assert sorted(r["reason"] for r in all_rejects.collect()) == [
+        "bad_field_count", "bad_number", "bad_number", "bad_time", "bad_time"]
     assert all(r["source_file"].endswith("Z00001_RES2-6-9.csv") for r in all_rejects.collect())
 
 

@@ -72,4 +72,5 @@ def test_forecast_covers_every_meter_with_history(spark):
     base = data_dir("sf0.01")
     fc = jobs.next_day_forecast(spark, base)
     assert fc.where(F.col("forecast_wh").isNull() | (F.col("forecast_wh") < 0)).count() == 0
-    assert fc.count() == fc.select("meter_ref").distinct().count() > 0
+    assert fc.count() == fc.select("meter_ref").distinct().count()
+    assert fc.count() == jobs.clean_readings(spark, base).select("meter_ref").distinct().count()
