@@ -45,7 +45,7 @@ def shard_counts(quotas: list[int], limits: list[int], shard_blocks: int, seed:
             missing -= int(drawn.sum())
         shards.append(counts)
         left, room = left - counts, room - counts
-    return np.array(shards).reshape(-1, len(quotas))
+    return np.array(shards, np.int64).reshape(len(shards), len(quotas))
 
 
 def permuted(index: Column, length: Column, key: Column) -> Column:
