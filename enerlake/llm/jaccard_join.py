@@ -16,6 +16,8 @@ from enerlake.llm.word_hashes import shingles, word_hashes
 #: N-grams are counted in this many buckets, a bound for what each task is sent.
 COUNT_BITS = 16
 DOCS_AT_ONCE = 256
+#: Up to this many row numbers (8 bytes each) are sent to every task to pick texts; more are joined by a shuffle.
+MOST_SENT = 500_000
 
 
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -75,8 +77,12 @@ def alike(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return np.minimum(*parts).sum() >= need and len(np.intersect1d(one, other, assume_unique=True)) >= need
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are alike."""
+def verified(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are alike; sets are made again from the texts of the pairs alone."""
+    nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("row_no")).distinct(), "pair-nodes")
+    wanted = F.broadcast(nodes) if nodes.count() <= MOST_SENT else nodes
+    sets = _sets(rows.select("row_no", "text").join(wanted, "row_no"), words)
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = ([np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()] for c in ("one", "other"))
@@ -117,7 +123,6 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
                 .select(F.col("row_no").alias("node"), "n", F.posexplode("prefix").alias("at", "gram")))
     shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1").drop("nodes")
     postings = written(postings.join(shared, "gram"), "shared-postings")
-    sets = _sets(rows.join(postings.select(F.col("node").alias("row_no")).distinct(), "row_no").select("row_no", "text"), words)
 
     links = groups = None
     for turn in range(3):
@@ -131,10 +136,12 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
             first = held.groupBy("gram").agg(*(F.min_by(c, order).alias(c) for c in ("node", "n", "at", "root")))
         else:
             first = held
-        pairs = (held.alias("x").join(first.alias("y"), "gram")
+        pairs = written(held.alias("x").join(first.alias("y"), "gram")
                  .where((F.col("x.root") != F.col("y.root")) & ((F.col("x.node") < F.col("y.node")) | F.lit(turn < 2)) & possible("x", "y", percent))
-                 .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-        found = written(verified(pairs, sets, percent), "shingle-links")
+                 .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "shingle-pairs")
+        if pairs.isEmpty():
+            continue
+        found = written(verified(pairs, rows, words, percent), "shingle-links")
         links = found if links is None else links.unionByName(found)
         if not found.isEmpty():
             groups = components(links)
