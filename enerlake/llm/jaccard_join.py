@@ -110,7 +110,7 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     row_no and its doc_id. Rows that repeat a doc_id, or have none, are documents of their own.
 
     Equal sets are one node. Nodes that share an n-gram of their prefixes may be alike. Of a bucket of such nodes, each
-    is first compared with one leader; buckets have different leaders, so a large group of near copies becomes one component
+    is first compared with one leader; buckets follow three different orders to choose it, so a large group of near copies becomes one component
     after a number of comparisons that grows with the group, not its square. Then all pairs between different
     components are compared that the filters leave, so no link that matters is lost.
     """
@@ -132,7 +132,7 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
             open_ = held.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
             held = written(held.join(open_, "gram"), "open-postings")
         if turn < 2:
-            order = F.xxhash64("node", "gram", F.lit(turn))
+            order = F.xxhash64("node", F.pmod("gram", F.lit(3)), F.lit(turn))
             first = held.groupBy("gram").agg(*(F.min_by(c, order).alias(c) for c in ("node", "n", "at", "root")))
         else:
             first = held
