@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from enerlake.llm.word_hashes import shingles, word_hashes
 #: N-grams are counted in this many buckets, a bound for what each task is sent.
 COUNT_BITS = 16
 DOCS_AT_ONCE = 256
+#: Ranges of hashes in which a set's members are counted for the suffix filter.
+RANGES = 256
 #: Up to this many row numbers (8 bytes each) are sent to every task to pick texts; more are joined by a shuffle.
 MOST_SENT = 500_000
 
@@ -45,7 +47,7 @@ def gram_counts(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def signatures(rows: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """(row_no, doc_id, n, set_1, set_2, prefix): a set's size, a 128-bit digest, and its rarest n-grams.
+    """(row_no, doc_id, n, set_1, set_2, spread, prefix): a set's size, a 128-bit digest, its members' spread over ranges, and its rarest n-grams.
 
     Two sets that are alike enough share an n-gram of their prefixes, as both list n-grams in one order.
     """
@@ -56,41 +58,53 @@ def signatures(rows: DataFrame, size: int, percent: int, counts: np.ndarray) ->
                 n = len(grams)
                 rare_first = np.lexsort((grams, counts[(grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]))
                 prefix = grams[rare_first[:n - -(-percent * n // 100) + 1]]
-                found.append((n, int(grams.sum(dtype=np.uint64).astype(np.int64)), int((grams * (grams >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64).astype(np.int64)), prefix.view(np.int64)))
-            n, one, two, prefix = zip(*found) if found else ([], [], [], [])
+                found.append((n, int(grams.sum(dtype=np.uint64).astype(np.int64)), int((grams * (grams >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64).astype(np.int64)), prefix.view(np.int64), spread(grams)))
+            n, one, two, prefix, ranges = zip(*found) if found else ([], [], [], [], [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row_no"), batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(prefix, pa.list_(pa.int64()))],
-                names=["row_no", "doc_id", "n", "set_1", "set_2", "prefix"])
+                [batch.column("row_no"), batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(ranges, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
+                names=["row_no", "doc_id", "n", "set_1", "set_2", "spread", "prefix"])
 
-    return rows.mapInArrow(sign, "row_no long, doc_id long, n long, set_1 long, set_2 long, prefix array<long>")
+    return rows.mapInArrow(sign, "row_no long, doc_id long, n long, set_1 long, set_2 long, spread binary, prefix array<long>")
 
 
-def alike(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    """Whether 100 * intersection >= percent * union, after the suffix filter.
+def spread(grams: np.ndarray) -> bytes:
+    """How many members of a set lie in each of RANGES equal ranges of hashes; one byte each if that suffices, else four."""
+    counts = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=RANGES)
+    return counts.astype("u1" if counts.max() < 256 else "<u4").tobytes()
 
-    Both sets are cut at the same values; the sizes of the parts bound how much the sets
-    can have in common, which rules out most pairs without comparing their members.
-    """
-    need = -(-percent * (len(one) + len(other)) // (100 + percent))
-    cuts = (np.arange(1, 16, dtype=np.uint64) << np.uint64(60))
-    parts = [np.diff(np.concatenate([[0], np.searchsorted(x, cuts), [len(x)]])) for x in (one, other)]
-    return np.minimum(*parts).sum() >= need and len(np.intersect1d(one, other, assume_unique=True)) >= need
 
+def may_be_alike(one: bytes, other: bytes, percent: int) -> bool:
+    """The suffix filter: in each range, two sets have at most as many members in common as the smaller count."""
+    counts = [np.frombuffer(x, "u1" if len(x) == RANGES else "<u4").astype(np.int64) for x in (one, other)]
+    return (100 + percent) * np.minimum(*counts).sum() >= percent * (counts[0].sum() + counts[1].sum())
 
-def verified(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are alike; sets are made again from the texts of the pairs alone."""
-    nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("row_no")).distinct(), "pair-nodes")
-    wanted = F.broadcast(nodes) if nodes.count() <= MOST_SENT else nodes
-    sets = _sets(rows.select("row_no", "text").join(wanted, "row_no"), words)
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def alike(one: bytes, other: bytes, percent: int) -> bool:
+    """Whether 100 * intersection >= percent * union, for sets of hashes."""
+    sets = [np.frombuffer(x, np.uint64) for x in (one, other)]
+    return (100 + percent) * len(np.intersect1d(*sets, assume_unique=True)) >= percent * (len(sets[0]) + len(sets[1]))
+
+
+def passing(pairs: DataFrame, values: DataFrame, test: Callable[[bytes, bytes, int], bool], percent: int) -> DataFrame:
+    """The pairs (a, b) whose ``values`` (row_no, value) pass ``test``."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, other = ([np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()] for c in ("one", "other"))
-            yield batch.select(["a", "b"]).filter(pa.array([alike(x, y, percent) for x, y in zip(one, other)], pa.bool_()))
+            both = zip(batch.column("one").to_pylist(), batch.column("other").to_pylist())
+            yield batch.select(["a", "b"]).filter(pa.array([bool(test(x, y, percent)) for x, y in both], pa.bool_()))
+
+    return (pairs.join(values.toDF("a", "one"), "a").join(values.toDF("b", "other"), "b")
+            .select("a", "b", "one", "other").mapInArrow(check, "a long, b long"))
 
-    return (pairs.join(sets.select(F.col("row_no").alias("a"), F.col("grams").alias("one")), "a")
-            .join(sets.select(F.col("row_no").alias("b"), F.col("grams").alias("other")), "b")
-            .select("a", "b", "one", "other").mapInArrow(verify, "a long, b long"))
+
+def verified(pairs: DataFrame, signed: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are alike.
+
+    The suffix filter needs only the sets' spreads, so whole sets are made and moved for the few pairs it leaves.
+    """
+    close = written(passing(pairs, signed.select("row_no", "spread"), may_be_alike, percent), "close-pairs")
+    nodes = written(close.select(F.explode(F.array("a", "b")).alias("row_no")).distinct(), "pair-nodes")
+    wanted = F.broadcast(nodes) if nodes.count() <= MOST_SENT else nodes
+    return passing(close, _sets(rows.select("row_no", "text").join(wanted, "row_no"), words), alike, percent)
 
 
 def possible(one: str, other: str, percent: int) -> Column:
@@ -118,7 +132,7 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     signed = written(signatures(rows, words, percent, gram_counts(rows, words)), "shingle-signatures")
     same = ["n", "set_1", "set_2"]
     nodes = signed.where("n > 0").groupBy(*same).agg(F.min("row_no").alias("node"))
-    members = written(signed.drop("prefix").join(nodes, same, "left").withColumn("node", F.coalesce("node", "row_no")), "shingle-nodes")
+    members = written(signed.drop("prefix", "spread").join(nodes, same, "left").withColumn("node", F.coalesce("node", "row_no")), "shingle-nodes")
     postings = (signed.join(members.where("node = row_no AND n > 0").select("row_no"), "row_no")
                 .select(F.col("row_no").alias("node"), "n", F.posexplode("prefix").alias("at", "gram")))
     shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1").drop("nodes")
@@ -141,7 +155,7 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
                  .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "shingle-pairs")
         if pairs.isEmpty():
             continue
-        found = written(verified(pairs, rows, words, percent), "shingle-links")
+        found = written(verified(pairs, signed, rows, words, percent), "shingle-links")
         links = found if links is None else links.unionByName(found)
         if not found.isEmpty():
             groups = components(links)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from enerlake.llm.exact_dedup import text_identities
 from enerlake.llm.fingerprints import likeness, paragraph_digests, with_next_text
 from enerlake.llm.html_text import main_text
-from enerlake.llm.jaccard_join import linked
+from enerlake.llm.jaccard_join import alike, linked, may_be_alike, spread
 from enerlake.llm.line_dedup import without_repeated_lines
 from enerlake.llm.packing import hilbert_keys, packed
 from enerlake.llm.quality import resampled
@@ -90,6 +90,17 @@ def test_links_equal_brute_force(docs):
     assert by_id(linked(docs), "n_shingles", "component_id") == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_suffix_filter_keeps_all_alike_sets():
+    random = np.random.default_rng(3)
+    for size in (1, 40, 900, 100_000):  # the last has ranges with over 255 members
+        one = np.unique(random.integers(0, 1 << 64, size, dtype=np.uint64))
+        for changed in (0, size // 30, size // 20, size // 2):
+            other = np.unique(np.concatenate([one[changed:], random.integers(0, 1 << 64, changed, dtype=np.uint64)]))
+            if alike(one.tobytes(), other.tobytes(), 90):
+                assert may_be_alike(spread(one), spread(other), 90)
+    assert not may_be_alike(spread(one), spread(other), 90)
+
+
 def test_bytes_of_earlier_documents_go(docs):
     seen, expected = set(), {}
     for i, text in sorted(texts_of(docs).items()):
