@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Tables a metering data folder holds.
 TABLES = ("meter_reads", "meters", "register_reads", "profile_curves", "weather_daily", "tariff_hours")
 
+# Whether Spark removes a query's shuffle files as soon as the query ends.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -41,8 +44,21 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     differently, so without the written table each branch would recompute
     the data from the raw input. The written table also cuts the lineage,
     and scans of it get column pruning and filter pushdown.
+
+    Once the table is written, nothing reads the shuffle files behind it
+    again, so Spark is told to drop them then instead of when the session's
+    objects are collected; a long job holds the disk of one step at a time.
     """
-    df.write.mode("overwrite").parquet(folder)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_CONF, None)
+    conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.mode("overwrite").parquet(folder)
+    finally:
+        if before is None:
+            conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            conf.set(SHUFFLE_CLEANUP_CONF, before)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
