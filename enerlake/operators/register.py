@@ -50,6 +50,43 @@ def register_consumption(clean_register: DataFrame) -> DataFrame:
     )
 
 
+def register_replacements(register: DataFrame) -> DataFrame:
+    """Meter replacements with the index carried over from the old registers.
+
+    A register serves from the day it is installed to the day before the next
+    replacement. New registers start at 0, so their indexes plus ``carried_wh``
+    continue the old ones and a bill can span a replacement. The old register's
+    index is its highest, since misreads are too low.
+    """
+    latest = F.max(F.when(F.col("index_wh").isNotNull(), F.struct("received_at", "index_wh"))).alias("w")
+    days = register.groupBy(F.trim("meter_ref").alias("meter_ref"), "read_date").agg(
+        latest, F.max(F.when(F.col("reason") == F.lit("replacement"), F.col("read_date"))).alias("replaced_on")
+    )
+    by_day = Window.partitionBy("meter_ref").orderBy("read_date")
+    has_index = F.col("w").isNotNull()
+    registers = (
+        days.withColumn("register_no", F.count("replaced_on").over(by_day))
+        .groupBy("meter_ref", "register_no")
+        .agg(
+            F.max("replaced_on").alias("replaced_on"),
+            F.min(F.when(has_index, F.struct("read_date", "w.index_wh"))).alias("first"),
+            F.max(F.when(has_index, F.struct("w.index_wh", "read_date"))).alias("top"),
+        )
+    )
+    by_register = Window.partitionBy("meter_ref").orderBy("register_no")
+    return (
+        registers.withColumn("old", F.lag("top").over(by_register))
+        .withColumn("carried_wh", F.sum(F.coalesce("old.index_wh", F.lit(0))).over(by_register))
+        .where(F.col("replaced_on").isNotNull())
+        .select(
+            "meter_ref", "replaced_on",
+            F.col("old.read_date").alias("old_date"), F.col("old.index_wh").alias("old_index_wh"),
+            F.col("first.read_date").alias("new_date"), F.col("first.index_wh").alias("new_index_wh"),
+            "carried_wh",
+        )
+    )
+
+
 def register_curve_reconcile(consumption: DataFrame, complete: DataFrame, clean: DataFrame,
                              abs_tol_wh: float = 100.0, rel_tol: float = 0.02) -> DataFrame:
     """Register consumption of single days against the sum of the half-hour curve.

@@ -236,6 +236,11 @@ def register_consumption(spark: SparkSession, base_dir: str) -> DataFrame:
     return register.register_consumption(clean_register(spark, base_dir))
 
 
+def register_replacements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Meter replacements with the index carried over."""
+    return register.register_replacements(read_table(spark, base_dir, "register_reads"))
+
+
 def register_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily register consumption against the half-hour curve."""
     clean = _clean_table(spark, base_dir)
