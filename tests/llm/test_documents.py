@@ -19,7 +19,7 @@ from enerlake.llm.line_dedup import without_repeated_lines
 from enerlake.llm.packing import hilbert_keys, packed
 from enerlake.llm.quality import resampled
 from enerlake.llm.quotations import conversations
-from enerlake.llm.repeated_text import without_repeats
+from enerlake.llm.repeated_text import chunks, left_over, without_repeats
 from enerlake.llm.source_mix import mixed_words, target_words
 
 SCHEMA = "doc_id long, text string, source string, row_no string"
@@ -113,6 +113,16 @@ def test_bytes_of_earlier_documents_go(docs):
     assert {i: (bytes(k), n, s) for i, (k, n, s) in got.items()} == expected
 
 
+def test_chunks_hold_every_string_once():
+    random = np.random.default_rng(5)
+    for data in (b"", b"ab", b"x" * 49, b"x" * 50, b"ab" * 900, bytes(random.integers(97, 101, 5000, dtype=np.uint8))):
+        found = chunks(data, 50)
+        assert [i for s, e, _ in found for i in range(s, e - 49)] == list(range(len(data) - 49))
+        gone = [{"start": s, "end": e} for s, e, _ in found[::2]]
+        left = [i for a, b in left_over(len(data), gone, 50) for i in range(a, b - 49)]
+        assert left == [i for s, e, _ in found[1::2] for i in range(s, e - 49)]
+
+
 def test_packing_keeps_every_token_once(docs):
     from tokenizers import Tokenizer
 
