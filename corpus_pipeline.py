@@ -21,33 +21,41 @@ from enerlake.llm.source_mix import mixed_words, taken_texts
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _numbered_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row numbers that a stage's operator and its join share."""
+    return numbered(docs, *COLUMNS[1:])
+
+
 def _as_documents(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that do not resemble those labelled as good."""
-    kept = resampled(docs, labelled_good(spark, data_dir, docs)).where("keep").select("row_no")
-    return numbered(docs, "text", "lang", "source", "n_chars").join(kept, "row_no", "left_semi").select(*COLUMNS)
+    rows = _numbered_documents(docs)
+    kept = resampled(rows, labelled_good(spark, data_dir, docs)).where("keep").select("row_no")
+    return rows.join(kept, "row_no", "left_semi").select(*COLUMNS)
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that many documents share."""
-    lines = without_repeated_lines(docs).select("row_no", F.col("text").alias("kept_text"))
-    rows = numbered(docs, "lang", "source")
-    return _as_documents(rows.join(lines, "row_no").withColumnRenamed("kept_text", "text"))
+    rows = _numbered_documents(docs)
+    lines = without_repeated_lines(rows).select("row_no", "text")
+    return _as_documents(rows.select("row_no", "doc_id", "lang", "source").join(lines, "row_no"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    first = linked(docs).where("row_no = component_no").select("row_no")
-    return numbered(docs, "text", "lang", "source", "n_chars").join(first, "row_no", "left_semi").select(*COLUMNS)
+    rows = _numbered_documents(docs)
+    first = linked(rows).where("row_no = component_no").select("row_no")
+    return rows.join(first, "row_no", "left_semi").select(*COLUMNS)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take from each source what its weight asks for; words taken again become a row of their own."""
-    _, pieces = mixed_words(docs)
-    return _as_documents(taken_texts(numbered(docs, "text", "lang", "source"), pieces))
+    rows = _numbered_documents(docs)
+    _, pieces = mixed_words(rows)
+    return _as_documents(taken_texts(rows, pieces))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

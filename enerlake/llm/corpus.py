@@ -10,6 +10,8 @@ from enerlake.sources.tables import materialize, read_table
 
 #: The ASCII white space that separates words.
 SPACE = " \t\n\u000b\f\r"
+#: Metadata of the row numbers that ``numbered`` gives; a table may have a column of the same name.
+ROW_NUMBERS = "numbers_rows"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +29,20 @@ def numbered(docs: DataFrame, *columns: Column | str) -> DataFrame:
     Where doc_id is unique it is the number itself. Where it repeats or is
     null, the rows are sorted (null last) and numbered, so that every row
     still counts as a document of its own.
+
+    Each sorting numbers the rows anew. Whoever joins on an operator's row_no gives the
+    operator the numbered table itself: rows that have numbers from here keep them.
     """
+    if any(f.name == "row_no" and f.metadata.get(ROW_NUMBERS) for f in docs.schema):
+        return docs.select("row_no", "doc_id", *columns)
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
     odd = ids.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL")
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *columns)
     if odd.isEmpty():
-        return chosen.select(F.col("doc_id").alias("row_no"), "*")
+        return chosen.select(F.col("doc_id").alias("row_no", metadata={ROW_NUMBERS: True}), "*")
     rest = [c for c in chosen.columns if c != "doc_id"]
     ordered = chosen.orderBy(F.col("doc_id").asc_nulls_last(), *rest)
-    return written(ordered.select(F.monotonically_increasing_id().alias("row_no"), "*"), "numbered-rows")
+    return written(ordered.select(F.monotonically_increasing_id().alias("row_no", metadata={ROW_NUMBERS: True}), "*"), "numbered-rows")
 
 
 def flattened(text: Column) -> Column:

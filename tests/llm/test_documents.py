@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mixed_sources, without_common_lines, without_near_copies
 from enerlake.llm.exact_dedup import text_identities
 from enerlake.llm.fingerprints import likeness, paragraph_digests, with_next_text
 from enerlake.llm.html_text import main_text
@@ -209,3 +210,25 @@ def test_empty_tables_and_repeated_or_missing_ids(spark, name):
     odd = [(1, "one text", None, None), (1, "one text", None, None), (1, None, "s", None), (None, "one text", None, "x"), (None, None, None, None)]
     rows = OPERATORS[name](spark.createDataFrame(odd, SCHEMA)).collect()
     assert Counter(r["doc_id"] for r in rows) == {1: 3, None: 2}
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Sorted tables stay in several partitions, whose bounds come from a few sampled rows."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.rangeExchange.sampleSizePerPartition": "5"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+@pytest.mark.parametrize("stage", [without_common_lines, without_near_copies, mixed_sources])
+def test_stages_keep_documents_whole_with_odd_ids(spark, many_partitions, stage):
+    # made-up documents: one id is missing, one is repeated, and every language names its text
+    ids = [None, 7, *range(7, 2000)]
+    rows = [(i, " ".join(f"w{n}x{k}" for k in range(6)), f"w{n}x0", "s", 0) for n, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(8)
+    kept = stage(spark, docs, "").collect()
+    assert {(r["doc_id"], r["lang"]) for r in kept} == {(r[0], r[2]) for r in rows}
+    assert all(r["text"].startswith(r["lang"] + " ") for r in kept)
