@@ -29,6 +29,8 @@ INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i im
     strike strong sub sup time tt u var wbr""".split())
 #: An opening tag of the key ends an open element of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: An element with so many characters outside links is text, even beside paragraphs that are much longer.
+PART_CHARS = 80
 
 
 class Node:
@@ -103,7 +105,7 @@ def parsed(html: str) -> tuple[Node, list[Node]]:
 
 
 def main_text(html: str | None) -> str:
-    """The text of the subtree with the greatest sum of text densities; see ``extracted``."""
+    """The text of the article around the subtree with the greatest sum of text densities; see ``extracted``."""
     root, nodes = parsed(html or "")
     for node in nodes:  # parents come first, so this passes on from the top
         node.beside |= node.parent is not None and node.parent.beside
@@ -123,10 +125,27 @@ def main_text(html: str | None) -> str:
     # The least density on the way from the body to the best subtree is what a part has to reach to be text, not links.
     threshold = min(density(n) for n in _up(best))
     blocks: list[str] = []
-    _collect(best, threshold, blocks)
+    _collect(_whole(best, nodes, threshold), threshold, blocks)
     return "\n\n".join(blocks)
 
 
+def _whole(best: Node, nodes: list[Node], threshold: float) -> Node:
+    """The smallest element around ``best`` that holds its <article> (or <main>), the page's title and all other parts that are text."""
+    path = list(_up(best))
+    names = [n.name for n in path]
+    top = next((len(path) - 1 - names[::-1].index(name) for name in ("article", "main") if name in names), 0)
+    least = min(threshold, PART_CHARS)
+    place = {id(n): i for i, n in enumerate(path)}  # of each element, the lowest one on the path that holds it
+    for node in nodes:
+        on_path = id(node) in place
+        at = place.setdefault(id(node), place[id(node.parent)] if node.parent else len(path) - 1)
+        if at > top and not node.beside and node.name != "a":
+            chars = own_density(node) if on_path else node.chars - node.link_chars
+            if node.name == "h1" or chars >= least and node.link_chars <= 0.5 * node.chars:
+                top = at
+    return path[top]
+
+
 def density(node: Node) -> float:
     """Characters per tag, less the share of them that are links."""
     return max(0, node.chars - node.link_chars) / max(1, node.tags - node.link_tags + 1) * (1 - node.link_chars / max(1, node.chars))
@@ -166,10 +185,13 @@ def extracted(pages: DataFrame) -> DataFrame:
     """The main text of every page: (page_id, url, text), one row per input row.
 
     Each element has a density: its characters per tag, less those of links. The
-    element whose children have the greatest densities in total holds the article.
+    element whose children have the greatest densities in total is the core of the article.
+    The article is the smallest element that holds this core and every other part that is text:
+    the rest of its <article> or <main>, the page's title, and whatever has as many characters
+    outside links as the sparsest element on the way from the body to the core, or PART_CHARS.
     Elements that say they stand beside the text (menus, adverts, forms, comments)
     count for nothing. Inside the article, elements made of links stay only if
-    they are as dense as the sparsest element on the way from the body to it.
+    they are as dense as that sparsest element.
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by an empty line. A null or empty page, or one

@@ -198,6 +198,16 @@ def test_page_text_leaves_out_what_stands_beside_it():
     assert [main_text(x) for x in (None, "", "plain", "<script>x</script>")] == ["", "", "plain", ""]
 
 
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_page_text_has_all_parts_of_the_article(around):
+    # a made-up page whose article stands in several containers of unlike density
+    long, short = ["word " * 199 + f"end{i}" for i in range(5)], ["Some shorter words " * 5 + f"end{i}" for i in range(2)]
+    items = [f"item {i}" for i in range(20)]
+    page = (f"<nav><a href=x>Home</a></nav><{around}><h1>Title</h1><section>{''.join(f'<p>{t}</p>' for t in long)}</section><section>{''.join(f'<p>{t}</p>' for t in short)}"
+            f"</section><ul>{''.join(f'<li>{t}</li>' for t in items)}</ul></{around}><div>Top</div><footer>{long[0]}</footer>")
+    assert main_text(page).split("\n\n") == ["Title", *long, *short, *items]
+
+
 OPERATORS = {
     "lines": without_repeated_lines, "identities": text_identities, "links": linked, "repeats": without_repeats, "mix": lambda d: mixed_words(d)[0],
     "packing": lambda d: packed(d, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).dropDuplicates(["row_no"]), "quality": lambda d: resampled(d, d), "messages": conversations,
