@@ -31,12 +31,19 @@ INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i im
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: An element with so many characters outside links is text, even beside paragraphs that are much longer.
 PART_CHARS = 80
+#: Elements that hold a paragraph, and those that hold an item of a list or table.
+PARAGRAPH = set("p pre blockquote figcaption".split())
+ITEM = set("li dt dd tr td th".split())
+#: Words beside "header" that make it an article's.
+ARTICLE = set("article entry post story".split())
+#: A letter or digit that is not part of a character reference.
+_WORD = re.compile(r"(?:&#?\w+;|[\W_])*+\w")
 
 
 class Node:
     """An element: its own text by block, and figures of the whole subtree."""
 
-    __slots__ = ("name", "parent", "children", "beside", "chars", "link_chars", "tags", "link_tags", "density_sum", "parts")
+    __slots__ = ("name", "parent", "children", "beside", "chars", "link_chars", "tags", "link_tags", "density_sum", "prose", "parts")
 
     def __init__(self, name: str, parent: Node | None, beside: bool):
         self.name, self.parent, self.beside = name, parent, beside
@@ -44,6 +51,7 @@ class Node:
         self.parts: list[str | Node | None] = []  # text, elements and, as None, ends of blocks
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density_sum = 0.0
+        self.prose = False  # whether a paragraph has words outside links
         if parent:
             parent.children.append(self)
             parent.parts.append(self)
@@ -53,10 +61,16 @@ def _beside(name: str, attributes: str, parent: Node) -> bool:
     if name in ASIDE or attributes and _HIDDEN.search(attributes):
         return True
     if name == "header":  # a page's header, not an article's
-        return not any(n.name in ("article", "main") for n in _up(parent))
+        return not _in_article(parent)
     if name in ("html", "body", "article", "main") or not attributes:
         return False
-    return any(word in BESIDE for found in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower()))
+    words = {word for found in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())}
+    found = words & BESIDE
+    return bool(found) and (found != {"header"} or not (words & ARTICLE or _in_article(parent)))
+
+
+def _in_article(node: Node) -> bool:
+    return any(n.name in ("article", "main") for n in _up(node))
 
 
 def _up(node: Node | None) -> Iterator[Node]:
@@ -115,7 +129,10 @@ def main_text(html: str | None) -> str:
         node.chars += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
         if node.name == "a":
             node.link_chars, node.link_tags = node.chars, 1
+        elif node.name in PARAGRAPH:
+            node.prose |= any(isinstance(p, str) and _WORD.match(p) for p in node.parts)
         if up := node.parent:
+            up.prose |= node.prose
             up.chars, up.tags = up.chars + node.chars, up.tags + node.tags + 1
             up.link_chars, up.link_tags = up.link_chars + node.link_chars, up.link_tags + node.link_tags
             up.density_sum += density(node)
@@ -156,8 +173,14 @@ def own_density(node: Node) -> float:
     return float(sum(len(p.strip()) for p in node.parts if isinstance(p, str)) if node.name != "a" else 0)
 
 
+def _made_of_links(node: Node, threshold: float) -> bool:
+    """Whether the element is a list or group of links, not a sentence or an item that has some."""
+    return (node.link_tags > 1 and node.link_chars > 0.5 * node.chars and not node.prose
+            and node.name != "a" and node.name not in ITEM and density(node) < threshold)
+
+
 def _collect(top: Node, threshold: float, blocks: list[str]) -> None:
-    """Append the blocks of text below ``top`` in page order, without elements made of links."""
+    """Append the blocks of text below ``top`` in page order, without lists and groups of links."""
     block: list[str] = []
 
     def close() -> None:
@@ -173,7 +196,7 @@ def _collect(top: Node, threshold: float, blocks: list[str]) -> None:
             close()
         elif isinstance(part, str):
             block.append(part)
-        elif part.beside or part.link_chars > 0.5 * part.chars and part.name != "a" and density(part) < threshold:
+        elif part.beside or _made_of_links(part, threshold):
             stack.append(None)
         elif part.name == "a":
             stack.extend(reversed(part.parts))
@@ -190,8 +213,8 @@ def extracted(pages: DataFrame) -> DataFrame:
     the rest of its <article> or <main>, the page's title, and whatever has as many characters
     outside links as the sparsest element on the way from the body to the core, or PART_CHARS.
     Elements that say they stand beside the text (menus, adverts, forms, comments)
-    count for nothing. Inside the article, elements made of links stay only if
-    they are as dense as that sparsest element.
+    count for nothing. Inside the article, lists and groups of links stay only if
+    they are as dense as that sparsest element; paragraphs with links always stay.
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by an empty line. A null or empty page, or one

@@ -208,6 +208,16 @@ def test_page_text_has_all_parts_of_the_article(around):
     assert main_text(page).split("\n\n") == ["Title", *long, *short, *items]
 
 
+def test_page_text_keeps_sentences_with_links_and_the_title():
+    # a made-up page
+    links = "<ul><li><a href=x>Other news of today</a><li><a href=y>Still more news</a></ul>"
+    page = f"""<div class="site-header">Site</div><article><div class="entry-header"><h1>Title</h1></div><p>{'Some words ' * 30}end.</p>
+        <p>See <a href=x>the full report of the committee</a>.</p><p><a href=y>Its first part</a> and <a href=z>its second part</a></p>
+        <div><p>By <a href=x>the whole committee</a> and <a href=y>its many friends</a></p>{links}</div>{links}<p><a href=x>Home</a> | <a href=y>News</a></p></article>"""
+    assert main_text(page).split("\n\n") == ["Title", "Some words " * 30 + "end.", "See the full report of the committee.",
+                                            "Its first part and its second part", "By the whole committee and its many friends"]
+
+
 OPERATORS = {
     "lines": without_repeated_lines, "identities": text_identities, "links": linked, "repeats": without_repeats, "mix": lambda d: mixed_words(d)[0],
     "packing": lambda d: packed(d, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).dropDuplicates(["row_no"]), "quality": lambda d: resampled(d, d), "messages": conversations,
