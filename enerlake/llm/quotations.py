@@ -21,21 +21,22 @@ def message_lines(messages: DataFrame) -> DataFrame:
 def parents(lines: DataFrame, slice_messages: int = 100_000) -> DataFrame:
     """(row_no, parent): the earlier message that each message quotes.
 
-    Every line quoted at level 1 is looked up among the own lines of earlier messages, and the latest that has it
-    gets a vote; most votes win, then the latest. A line that very many messages hold is searched in slices of
+    Every quoted line is looked up among the own lines of earlier messages, and the latest that has it gets a vote.
+    The shallowest quote level that finds a message decides: deeper lines count if those above are empty or unknown.
+    Most votes win, then the latest. A line that very many messages hold is searched in slices of
     the message order, which pass on only their last holder, so it fills no single task and makes no pairs.
     """
     text = F.lower(F.trim(flattened(F.col("line")), F.lit(SPACE)))
-    marked = (lines.where("level < 2").select("row_no", F.xxhash64(text).alias("h"), (F.col("level") == 0).alias("own"), text.alias("t")).where("t <> ''").drop("t").distinct()
+    marked = (lines.select("row_no", F.xxhash64(text).alias("h"), "level", text.alias("t")).where("t <> ''").drop("t").distinct()
               .withColumn("slice", F.floor(F.col("row_no") / slice_messages)))
-    holder = F.when(F.col("own"), F.col("row_no"))
+    holder = F.when(F.col("level") == 0, F.col("row_no"))
     last = (marked.groupBy("h", "slice").agg(F.max(holder).alias("last"))
             .withColumn("before", F.max("last").over(Window.partitionBy("h").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))).drop("last"))
     inside = Window.partitionBy("h", "slice").orderBy("row_no").rangeBetween(Window.unboundedPreceding, -1)
-    found = (marked.withColumn("near", F.max(holder).over(inside)).where("NOT own").join(last, ["h", "slice"])
+    found = (marked.withColumn("near", F.max(holder).over(inside)).where("level > 0").join(last, ["h", "slice"])
              .withColumn("parent", F.coalesce("near", "before")).where("parent IS NOT NULL"))
-    votes = found.groupBy("row_no", "parent").agg(F.count(F.lit(1)).alias("votes"))
-    return votes.groupBy("row_no").agg(F.max(F.struct("votes", "parent")).alias("best")).select("row_no", "best.parent")
+    votes = found.groupBy("row_no", "level", "parent").agg(F.count(F.lit(1)).alias("votes"))
+    return votes.groupBy("row_no").agg(F.max(F.struct(-F.col("level"), "votes", "parent")).alias("best")).select("row_no", "best.parent")
 
 
 def conversations(messages: DataFrame) -> DataFrame:

@@ -190,6 +190,13 @@ def test_replies_form_conversations(spark):
     assert got == {1: (1, None, 0, "Where is it?\nTell me"), 2: (2, None, 0, "Hello"), 3: (1, 1, 1, "Here."), 4: (1, 3, 2, "Thanks"), 5: (5, None, 0, ""), 6: (6, None, 0, "Odd")}
 
 
+def test_deeper_quotations_link_when_the_first_level_is_unknown(spark):
+    # made-up messages
+    rows = [(1, "Where is it?"), (2, "Hello"), (3, ">> Where is it?\n> \nThanks"), (4, ">>> Hello\n>> Where is it?\n> never said\nOdd"), (5, ">> Hello\n>> Where is it?\n> Thanks\nBye")]
+    got = by_id(conversations(spark.createDataFrame(rows, "doc_id long, text string")), "conversation_id", "parent_id")
+    assert got == {1: (1, None), 2: (2, None), 3: (1, 1), 4: (1, 1), 5: (1, 3)}
+
+
 def test_page_text_leaves_out_what_stands_beside_it():
     # a made-up page
     page = """<header><a href=x>Home</a></header><div class="cookie-notice">We use cookies</div><div class="post"><h2>T &eacute;</h2>
