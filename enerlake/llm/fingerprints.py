@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from enerlake.llm.corpus import documents, numbered, written
 
-#: A paragraph is a line; lines are also cut at the first sentence end after 150 characters.
-PARAGRAPH = r"[^\n]{150,}?[.!?]+|[^\n]+"
+#: A paragraph is a line; lines are also cut at the first sentence end after 150 characters. Where none comes for long, they
+#: end at white space after one of a few letters, which finds the same places again behind an insertion, or at any white space.
+PARAGRAPH = "|".join([r"[^\n]{150,400}?[.!?。！？]+", r"[^\n]{150,400}?[a-d]\s", r"[^\n]{150,400}?\s", r"[^\n]{1,400}"])
+#: So many characters at the start of a text are cut into pieces of a word or two, so that short texts have several digests too.
+OPENING = 120
+PIECE = r"[^\n]{8,16}?\s|[^\n]{1,16}"
 #: Each digest is put into one cell of each of the sketch's parts.
 PARTS = 3
 #: Cells of each part in the sketch that is a text's fingerprint, which is also the first to be compared.
@@ -18,8 +22,10 @@ ROUNDS = 3
 
 
 def paragraph_digests(text: Column) -> Column:
-    """64-bit digests of a text's different paragraphs."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), 0), lambda p: F.xxhash64(p)))
+    """64-bit digests of a text's different paragraphs and of the pieces of its opening."""
+    pieces = F.regexp_extract_all(F.substring(text, 1, OPENING), F.lit(PIECE), 0)
+    rest = F.regexp_extract_all(F.substr(text, F.lit(OPENING + 1)), F.lit(PARAGRAPH), 0)
+    return F.array_distinct(F.transform(F.concat(pieces, rest), lambda p: F.xxhash64(p)))
 
 
 def cell_of(digest: Column, part: int, width: int) -> Column:

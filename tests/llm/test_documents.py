@@ -174,6 +174,18 @@ def test_next_text_and_likeness(docs):
     assert {r["row_no"]: r["likeness"] for r in likeness(pairs, width=2).collect()} == pytest.approx(expected)
 
 
+def test_short_texts_and_lines_without_sentences_have_several_digests(spark):
+    random = np.random.default_rng(4)
+    word = lambda: "".join(random.choice(list("abcdefghijklmnop"), 6))
+    texts = [" ".join(word() for _ in range(n)) for n in (6, 12, 40, 3000)] + ["".join(map(chr, random.integers(0x4E00, 0x9000, 3000)))]
+    rows = [(i, t, t[:len(t) // 2] + "#" * 9 + t[::-1][:len(t) // 2], "New start " + t) for i, t in enumerate(texts)]
+    found = spark.createDataFrame(rows, "i int, text string, edited string, later string").select("i", *(paragraph_digests(F.col(c)).alias(c) for c in ("text", "edited", "later")))
+    for r in found.collect():
+        assert len(r["text"]) > 2 and set(r["text"]) & set(r["edited"])
+        if r["i"] == 3:  # an insertion changes few digests of a long line
+            assert len(set(r["text"]) & set(r["later"])) > 0.7 * len(r["text"])
+
+
 def test_unlike_documents_are_rejected(spark):
     # made-up junk among plain sentences
     good = [(i, f"The {w} stands near the old river and the market of the town.", None, None) for i, w in enumerate(["tower", "stone", "light", "bridge"] * 25)]
