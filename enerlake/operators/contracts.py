@@ -23,7 +23,7 @@ from enerlake.functions.localtime import (
     local_time_of_day_minutes,
     month_start,
 )
-from enerlake.functions.values import exact_mean, exact_sum
+from enerlake.functions.values import EXACT_TYPE, exact_mean, exact_sum
 from enerlake.operators.consumption import half_hourly
 
 VERSION_COLUMNS = [
@@ -126,34 +126,60 @@ def reads_without_contract(clean: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def tariff_split_daily(with_contract: DataFrame, tariff_hours: DataFrame) -> DataFrame:
-    """Off-peak and peak energy per meter and local day.
+def minute_energy(clean: DataFrame, *keys: str) -> DataFrame:
+    """Exact energy per meter, local day and minute of the day, and further ``keys``.
 
-    A schedule's windows are gathered into one array per code (the schedule
-    table is small and its size is checked before it is broadcast), so a
-    reading is tested against its windows with a higher-order function and is
-    never duplicated by the join.
+    What depends on the contract and the time of day can start from here: a
+    meter that delivers every second is summed before its rows meet the
+    contracts, and a half-hourly one has 48 rows a day.
     """
-    windows = tariff_hours.groupBy("offpeak_code").agg(
-        F.collect_list(F.struct(hhmm_minutes("start_hhmm").alias("s"), hhmm_minutes("end_hhmm").alias("e"))).alias("windows")
+    minute = local_time_of_day_minutes("ts").alias("minute")
+    return clean.groupBy("meter_ref", local_date("ts").alias("day"), minute, *keys).agg(
+        F.sum(F.col("value_wh").cast(EXACT_TYPE)).alias("wh")
     )
-    windows = broadcast_if_small(windows, MAX_BROADCAST_SCHEDULE_ROWS)
-    t = local_time_of_day_minutes("ts")
-    reads = with_contract.select(
-        "meter_ref", local_date("ts").alias("day"), "value_wh", "tariff", "offpeak_code", t.alias("t")
+
+
+def schedules(tariff_hours: DataFrame) -> DataFrame:
+    """One row per off-peak schedule with its windows as an array of minutes (s, e)."""
+    window = F.struct(hhmm_minutes("start_hhmm").alias("s"), hhmm_minutes("end_hhmm").alias("e"))
+    return tariff_hours.groupBy("offpeak_code").agg(F.collect_list(window).alias("windows"))
+
+
+def in_windows(windows: Column, minute: Column) -> Column:
+    """Whether a minute of the day lies in one of the windows, which may wrap past midnight."""
+    return F.exists(
+        F.coalesce(windows, F.array()),
+        lambda w: F.when(w["s"] <= w["e"], (w["s"] <= minute) & (minute < w["e"])).otherwise(
+            (minute >= w["s"]) | (minute < w["e"])
+        ),
     )
-    joined = reads.join(windows, "offpeak_code", "left")
-    in_window = F.exists(
-        F.coalesce(F.col("windows"), F.array()),
-        lambda w: F.when(
-            w["s"] <= w["e"], (w["s"] <= F.col("t")) & (F.col("t") < w["e"])
-        ).otherwise((F.col("t") >= w["s"]) | (F.col("t") < w["e"])),
+
+
+def contract_energy(minutes: DataFrame, versions: DataFrame, tariff_hours: DataFrame) -> DataFrame:
+    """Energy per minute with the contract in force and whether the minute is ``offpeak`` under it.
+
+    The schedule table is small, and its size is checked before it is broadcast.
+    """
+    windows = broadcast_if_small(schedules(tariff_hours), MAX_BROADCAST_SCHEDULE_ROWS)
+    offpeak = (F.col("tariff") == F.lit("HPHC")) & in_windows(F.col("windows"), F.col("minute"))
+    return (
+        attach_contract(minutes, versions)
+        .join(windows, "offpeak_code", "left")
+        .withColumn("offpeak", offpeak)
+        .drop("windows")
     )
-    offpeak = (F.col("tariff") == F.lit("HPHC")) & in_window
-    return joined.groupBy("meter_ref", "day").agg(
+
+
+def tariff_split_daily(energy: DataFrame) -> DataFrame:
+    """Off-peak and peak energy per meter and local day, from ``contract_energy``."""
+
+    def total(when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col("wh"))).cast("double"), F.lit(0.0))
+
+    return energy.groupBy("meter_ref", "day").agg(
         F.max("tariff").alias("tariff"),
-        F.coalesce(exact_sum(F.when(offpeak, F.col("value_wh"))), F.lit(0.0)).alias("offpeak_wh"),
-        F.coalesce(exact_sum(F.when(~offpeak, F.col("value_wh"))), F.lit(0.0)).alias("peak_wh"),
+        total(F.col("offpeak")).alias("offpeak_wh"),
+        total(~F.col("offpeak")).alias("peak_wh"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enerlake.operators import clustering, consumption, contracts, curves, forecast, quality, readings, register, series, weather
+from enerlake.operators import clustering, consumption, contracts, costs, curve_forecast, curves, forecast, load_curves, quality, readings, register, series, weather
 from enerlake.settings import fresh_dir
 from enerlake.sources.tables import materialize, read_table, spread_narrow_scan
 
@@ -38,6 +38,11 @@ def _with_contract(spark: SparkSession, base_dir: str) -> DataFrame:
     return contracts.reads_with_contract(_clean(spark, base_dir), _versions(spark, base_dir))
 
 
+def _contract_energy(spark: SparkSession, base_dir: str) -> DataFrame:
+    minutes = contracts.minute_energy(_clean(spark, base_dir))
+    return contracts.contract_energy(minutes, _versions(spark, base_dir), read_table(spark, base_dir, "tariff_hours"))
+
+
 def _curves(spark: SparkSession, base_dir: str) -> DataFrame:
     return curves.profile_curves_load(read_table(spark, base_dir, "profile_curves"))
 
@@ -162,7 +167,18 @@ def readings_with_contract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tariff_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Off-peak and peak energy per meter and local day."""
-    return contracts.tariff_split_daily(_with_contract(spark, base_dir), read_table(spark, base_dir, "tariff_hours"))
+    return contracts.tariff_split_daily(_contract_energy(spark, base_dir))
+
+
+def daily_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Energy and its cost per meter, local day and price period."""
+    return costs.daily_cost(_contract_energy(spark, base_dir), read_table(spark, base_dir, "tariff_prices"))
+
+
+def tariff_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each meter's energy would have cost under every tariff and off-peak schedule."""
+    hours, prices = read_table(spark, base_dir, "tariff_hours"), read_table(spark, base_dir, "tariff_prices")
+    return costs.tariff_comparison(_contract_energy(spark, base_dir), hours, prices)
 
 
 def power_exceedance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,6 +292,12 @@ def curve_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return curves.area_energy_rollup(curves.daily_energy(_curves(spark, base_dir)))
 
 
+def register_load_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Half-hourly load estimated from register indexes and published curves."""
+    periods = load_curves.index_periods(clean_register(spark, base_dir), register_replacements(spark, base_dir))
+    return load_curves.register_load_curves(periods, _versions(spark, base_dir), _curves(spark, base_dir))
+
+
 # Models -----------------------------------------------------------------------
 
 def shape_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -283,6 +305,11 @@ def shape_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return clustering.load_shape_clusters(_clean_table(spark, base_dir))
 
 
+def curve_forecast_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Half-hourly forecast of every published curve for the coming week, with a test on its last known week."""
+    return curve_forecast.forecast_curves(_curves(spark, base_dir))
+
+
 def next_day_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each meter's energy forecast for the day after its last complete day; every meter with readings has one."""
     clean = _clean_table(spark, base_dir)

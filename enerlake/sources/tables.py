@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables a metering data folder holds.
-TABLES = ("meter_reads", "meters", "register_reads", "profile_curves", "weather_daily", "tariff_hours")
+TABLES = ("meter_reads", "meters", "register_reads", "profile_curves", "weather_daily", "tariff_hours", "tariff_prices")
 
 # Whether Spark removes a query's shuffle files as soon as the query ends.
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
