@@ -43,6 +43,24 @@ def daily_energy(clean: DataFrame) -> DataFrame:
     )
 
 
+def day_summary(clean: DataFrame) -> DataFrame:
+    """One row per meter and local day: ``daily_energy``, and count and energy of the half-hourly readings.
+
+    Jobs that need days in several branches write this small table instead of the readings.
+    """
+    half_hour = F.when(F.col("channel") == F.lit(WHOLE_METER_CHANNEL), F.col("value_wh"))
+    return (
+        with_local_day(clean)
+        .groupBy("meter_ref", "day")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            exact_sum("value_wh").alias("total_wh"),
+            F.count(half_hour).alias("present"),
+            exact_sum(half_hour).alias("half_hourly_wh"),
+        )
+    )
+
+
 def _daily_exact(clean: DataFrame) -> DataFrame:
     """Per meter and local day: count, exact total, first and last instant."""
     return (

@@ -7,9 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enerlake.functions.localtime import local_date
-from enerlake.functions.values import exact_sum
-from enerlake.operators.consumption import half_hourly
 
 
 def register_clean(register: DataFrame) -> DataFrame:
@@ -87,9 +84,9 @@ def register_replacements(register: DataFrame) -> DataFrame:
     )
 
 
-def register_curve_reconcile(consumption: DataFrame, complete: DataFrame, clean: DataFrame,
+def register_curve_reconcile(consumption: DataFrame, complete: DataFrame, days: DataFrame,
                              abs_tol_wh: float = 100.0, rel_tol: float = 0.02) -> DataFrame:
-    """Register consumption of single days against the sum of the half-hour curve.
+    """Register consumption of single days against the sum of the half-hour curve (``day_summary``).
 
     A day disagrees when the difference exceeds both ``abs_tol_wh`` and
     ``rel_tol`` of the register consumption.
@@ -97,9 +94,7 @@ def register_curve_reconcile(consumption: DataFrame, complete: DataFrame, clean:
     reg = consumption.where((F.col("flag") == F.lit("ok")) & (F.col("days") == 1)).select(
         "meter_ref", F.col("read_date").alias("day"), F.col("consumption_wh").alias("register_wh")
     )
-    curve = half_hourly(clean).groupBy("meter_ref", local_date("ts").alias("day")).agg(
-        exact_sum("value_wh").alias("curve_wh")
-    )
+    curve = days.select("meter_ref", "day", F.col("half_hourly_wh").alias("curve_wh"))
     joined = reg.join(complete, ["meter_ref", "day"]).join(curve, ["meter_ref", "day"])
     diff = F.col("register_wh") - F.col("curve_wh")
     mismatch = (F.abs(diff) > F.lit(abs_tol_wh)) & (F.abs(diff) > F.lit(rel_tol) * F.abs(F.col("register_wh")))

@@ -76,37 +76,36 @@ def half_hours_in_day(day_col) -> F.Column:
     return ((end - start) / F.lit(HALF_HOUR_US)).cast("int")
 
 
-def daily_completeness(clean: DataFrame) -> DataFrame:
-    """Expected and present half-hour readings per meter and local day.
+def daily_completeness(days: DataFrame, *carried: str) -> DataFrame:
+    """Expected and present half-hour readings per meter and local day, from ``day_summary``.
 
     Every day between a meter's first and last whole-meter reading appears,
     days without readings included. The span table has one row per meter;
     it is expanded into days (bounded by the calendar) and joined to the
-    per-day counts on (meter, day).
+    per-day counts on (meter, day). ``carried`` names further columns of
+    ``days`` to keep; they are null on days without readings.
     """
-    present = (
-        half_hourly(clean)
-        .groupBy("meter_ref", local_date("ts").alias("day"))
-        .agg(F.count(F.lit(1)).alias("present"))
-    )
+    present = days.where("present > 0").select("meter_ref", "day", "present", *carried)
     spans = present.groupBy("meter_ref").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
-    days = spans.select("meter_ref", F.explode(F.sequence("d0", "d1")).alias("day"))
+    all_days = spans.select("meter_ref", F.explode(F.sequence("d0", "d1")).alias("day"))
     expected = half_hours_in_day(F.col("day"))
     return (
-        days.join(present, ["meter_ref", "day"], "left")
+        all_days.join(present, ["meter_ref", "day"], "left")
         .select(
             "meter_ref",
             "day",
             expected.alias("expected"),
             F.coalesce(F.col("present"), F.lit(0)).cast("long").alias("present"),
+            *carried,
         )
         .withColumn("ratio", F.col("present") / F.col("expected"))
     )
 
 
-def complete_days(clean: DataFrame) -> DataFrame:
-    """(meter_ref, day) pairs whose half-hour readings are all present."""
-    return daily_completeness(clean).where(F.col("present") == F.col("expected")).select("meter_ref", "day")
+def complete_days(days: DataFrame) -> DataFrame:
+    """(meter_ref, day) pairs of ``day_summary`` whose half-hour readings are all present."""
+    complete = (F.col("present") > 0) & (F.col("present") == half_hours_in_day(F.col("day")))
+    return days.where(complete).select("meter_ref", "day")
 
 
 def gap_fill_linear(clean: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from enerlake.operators import clustering, consumption, contracts, costs, curve_forecast, curves, forecast, load_curves, quality, readings, register, series, weather
+from enerlake.operators.outages import common_outages
 from enerlake.settings import fresh_dir
 from enerlake.sources.tables import materialize, read_table, spread_narrow_scan
 
@@ -30,6 +31,15 @@ def _clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(_clean(spark, base_dir), fresh_dir(spark, "clean-readings"))
 
 
+def _day_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per meter and day, written once to the work folder, for jobs that read days in several branches."""
+    return materialize(consumption.day_summary(_clean(spark, base_dir)), fresh_dir(spark, "meter-days"))
+
+
+def _energy(days: DataFrame) -> DataFrame:
+    return days.select("meter_ref", "day", "n", "total_wh")
+
+
 def _versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return contracts.meter_versions(read_table(spark, base_dir, "meters"))
 
@@ -129,7 +139,7 @@ def reading_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected and present half-hour readings per meter and local day."""
-    return series.daily_completeness(_clean_table(spark, base_dir))
+    return series.daily_completeness(_day_table(spark, base_dir))
 
 
 def gap_filled_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,8 +159,8 @@ def duration_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete meter days far from the meter's median day (robust z-score)."""
-    clean = _clean_table(spark, base_dir)
-    return weather.daily_anomalies(consumption.daily_energy(clean), series.complete_days(clean))
+    days = _day_table(spark, base_dir)
+    return weather.daily_anomalies(_energy(days), series.complete_days(days))
 
 
 # Contracts --------------------------------------------------------------------
@@ -225,19 +235,19 @@ def degree_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def meter_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily energy next to its station's temperature and degree days."""
-    clean = _clean_table(spark, base_dir)
+    days = _day_table(spark, base_dir)
     return weather.meter_weather_daily(
-        consumption.daily_energy(clean), _versions(spark, base_dir), _degree_days(spark, base_dir)
+        _energy(days), _versions(spark, base_dir), _degree_days(spark, base_dir)
     )
 
 
 def thermosensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Energy increase per heating degree day, per meter."""
-    clean = _clean_table(spark, base_dir)
+    days = _day_table(spark, base_dir)
     mw = weather.meter_weather_daily(
-        consumption.daily_energy(clean), _versions(spark, base_dir), _degree_days(spark, base_dir)
+        _energy(days), _versions(spark, base_dir), _degree_days(spark, base_dir)
     )
-    return weather.thermosensitivity(mw, series.complete_days(clean))
+    return weather.thermosensitivity(mw, series.complete_days(days))
 
 
 # Registers --------------------------------------------------------------------
@@ -259,9 +269,9 @@ def register_replacements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def register_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily register consumption against the half-hour curve."""
-    clean = _clean_table(spark, base_dir)
+    days = _day_table(spark, base_dir)
     return register.register_curve_reconcile(
-        register_consumption(spark, base_dir), series.complete_days(clean), clean
+        register_consumption(spark, base_dir), series.complete_days(days), days
     )
 
 
@@ -312,10 +322,18 @@ def curve_forecast_week(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def next_day_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each meter's energy forecast for the day after its last complete day; every meter with readings has one."""
-    clean = _clean_table(spark, base_dir)
+    days = _day_table(spark, base_dir)
     versions = _versions(spark, base_dir)
     dd = _degree_days(spark, base_dir)
-    daily = consumption.daily_energy(clean).select("meter_ref", "day", "total_wh")
+    daily = _energy(days).select("meter_ref", "day", "total_wh")
     known = weather.meter_weather_daily(daily, versions, dd).select("meter_ref", "day", "hdd")
     mw = daily.join(known, ["meter_ref", "day"], "left")
-    return forecast.forecast_next_day(mw, series.complete_days(clean), versions, dd)
+    return forecast.forecast_next_day(mw, series.complete_days(days), versions, dd)
+
+
+# Comparisons between meters -----------------------------------------------------
+
+def outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Times at which many meters around one station fell silent together."""
+    stations = contracts.latest_versions(_versions(spark, base_dir)).select("meter_ref", "station_id")
+    return common_outages(_clean(spark, base_dir), stations)

@@ -52,7 +52,7 @@ def test_forecast_beats_calendar_only_baseline_on_held_out_days(spark):
     versions = jobs._versions(spark, base)
     dd = jobs._degree_days(spark, base)
     mw = weather.meter_weather_daily(consumption.daily_energy(clean), versions, dd)
-    complete = series.complete_days(clean)
+    complete = series.complete_days(consumption.day_summary(clean))
     days = mw.join(complete, ["meter_ref", "day"])
     held_out = days.groupBy("meter_ref").agg(F.max("day").alias("forecast_day"))
     fc = forecast.forecast_next_day(mw, complete, versions, dd, targets=held_out)
