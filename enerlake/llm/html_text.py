@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from enerlake.sources.tables import read_table
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
-_SPACE = re.compile(r"[\s\u200b]+")
-_NAMES = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+#: Comments, declarations and tags. Quotes matter only after an equals sign; elsewhere they are part of an attribute's name.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.DOTALL)
+_SPACE = re.compile(r"\s+")
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
+#: Attributes that say what an element is for.
+NAMING = ("class", "id", "role", "aria-label")
 #: Elements whose content is not markup, or never text of the page.
 RAW = set("script style noscript template iframe svg math object textarea title xmp".split())
 #: Elements that stand beside the text.
@@ -24,6 +26,12 @@ BESIDE = set("""ad ads advert advertisement advertising banner sponsored sponsor
     breadcrumbs header masthead footer sidebar aside cookie cookies consent notice gdpr popup modal newsletter subscribe signup login
     share sharing social related recommended comment comments disqus replies reply respond toolbar pagination pager widget complementary
     contentinfo search""".split())
+#: Words that make a name speak of an element's surroundings, as in "with-sidebar".
+ABOUT_OTHERS = set("with has no without".split())
+#: What a page's head may hold; any other element ends it.
+HEAD = set("title meta link base script style noscript template".split())
+#: A form with one of these is wrapped around the whole page.
+LANDMARKS = set("h1 article main header footer nav".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span
     strike strong sub sup time tt u var wbr""".split())
@@ -58,13 +66,15 @@ class Node:
 
 
 def _beside(name: str, attributes: str, parent: Node) -> bool:
-    if name in ASIDE or attributes and _HIDDEN.search(attributes):
+    given = {x[0].lower(): "".join(x[1:]).lower() for x in _ATTRIBUTE.findall(attributes)} if attributes else {}
+    if name in ASIDE or "hidden" in given or given.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", given.get("style", "")):
         return True
     if name == "header":  # a page's header, not an article's
         return not _in_article(parent)
-    if name in ("html", "body", "article", "main") or not attributes:
+    if name in ("html", "body", "article", "main", "a"):
         return False
-    words = {word for found in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())}
+    names = [re.split(r"[^a-z]+", x) for key in NAMING for x in given.get(key, "").split()]
+    words = {word for parts in names if parts[0] not in ABOUT_OTHERS for word in parts}
     found = words & BESIDE
     return bool(found) and (found != {"header"} or not (words & ARTICLE or _in_article(parent)))
 
@@ -82,15 +92,20 @@ def _up(node: Node | None) -> Iterator[Node]:
 def parsed(html: str) -> tuple[Node, list[Node]]:
     """The page's tree and all its elements, parents first. Unclosed elements end with their parent."""
     root = at = Node("html", None, False)
-    nodes, end, raw_until = [root], 0, None
-    for tag in _MARKUP.finditer(html):
+    nodes, end = [root], 0
+    last = html.rfind(">") + 1  # no tag is looked for behind it, or each "<" there would be followed to the end
+    for tag in _MARKUP.finditer(html, 0, last):
         if tag.start() < end:
             continue
         if tag.start() > end:
             at.parts.append(html[end:tag.start()])
         end, name = tag.end(), (tag[2] or "").lower()
+        if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+            end = len(html)
         if not name:
             continue
+        if at.name == "head" and not tag[1] and name not in HEAD:
+            at = at.parent
         if name in INLINE and name != "a":
             continue
         if tag[1]:
@@ -99,6 +114,8 @@ def parsed(html: str) -> tuple[Node, list[Node]]:
                 at = found.parent
             elif name == "p":
                 at.parts.append(None)
+        elif name in ("svg", "math") and tag[3].endswith("/"):
+            continue
         elif name in RAW:
             closing = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, end)
             end = closing.end() if closing else len(html)
@@ -114,7 +131,11 @@ def parsed(html: str) -> tuple[Node, list[Node]]:
             if not tag[3].endswith("/") or name == "a":
                 at = node
     if end < len(html):
-        at.parts.append(html[end:])
+        at.parts.append(html[end:].partition("<!--")[0])
+    for node in nodes:
+        if node.name in LANDMARKS:
+            for form in _up(node):
+                form.beside &= form.name != "form"
     return root, nodes
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -28,14 +29,31 @@ DOCS_AT_ONCE = 256
 _ID = np.dtype("<u4")
 
 
+#: A name in the text that stands for a single id, and white space so long that the fast encoder gives up on it.
+SPECIAL = "<|endoftext|>"
+LONG_SPACE = 100_000
+
+
 @lru_cache(maxsize=1)
 def encoder(ranks_path: str) -> Callable[[str], list[int]]:
-    """The vocabulary's encoder, kept for a worker's later tasks; special tokens' names are ordinary text."""
+    """The vocabulary's encoder, kept for a worker's later tasks.
+
+    Texts are encoded from the rank file, which takes a sixth of the time of the whole tokenizer. That one (the JSON file
+    of the same name) takes the few texts with a special token's name or very long white space, on which the two differ.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    fast = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    whole = lru_cache(maxsize=1)(lambda: Tokenizer.from_file(os.path.splitext(ranks_path)[0] + ".json"))
+
+    def encode(text: str) -> list[int]:
+        unusual = SPECIAL in text or len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text)
+        return whole().encode(text, add_special_tokens=False).ids if unusual else fast(text)
+
+    return encode
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:

@@ -19,7 +19,7 @@ GRAM_BUCKETS = 1 << 14
 #: After the buckets of byte n-grams: one for each n-gram of four marks "this word equals the one before".
 REPEAT_BUCKETS = 1 << 4
 BUCKETS = GRAM_BUCKETS + REPEAT_BUCKETS
-#: N-grams of a text depend on each other: all of them together count as much as this many.
+#: N-grams of a text depend on each other: however many there are, together they count as much as this many.
 EVIDENCE = 100
 #: Docs of an Arrow batch that are hashed at a time.
 DOCS_AT_ONCE = 256
@@ -57,8 +57,8 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
 def log_weight(target: np.ndarray, raw: np.ndarray) -> Column:
     """Log of how much likelier a text is under the target's model than under the raw text's.
 
-    It is the mean over the text's n-grams, times their number or EVIDENCE, whichever is
-    less; without that bound a long text in a language that the target has little of looks bad.
+    It is the mean over the text's n-grams times EVIDENCE, so texts of all lengths are weighed alike;
+    by the sum over all n-grams, a long text in a language that the target has little of would look bad.
     """
     def log_share(counts: np.ndarray) -> np.ndarray:
         parts = [counts[:GRAM_BUCKETS], counts[GRAM_BUCKETS:]]
@@ -73,7 +73,7 @@ def log_weight(target: np.ndarray, raw: np.ndarray) -> Column:
             for which, n, bucket in features(texts[at:at + DOCS_AT_ONCE].tolist()):
                 np.add.at(total, at + which, sums(ratio[bucket], n))
                 np.add.at(grams, at + which, n)
-        return pd.Series(total * np.minimum(1, EVIDENCE / np.maximum(grams, 1)))
+        return pd.Series(EVIDENCE * total / np.maximum(grams, 1))
 
     return weigh("text")
 
