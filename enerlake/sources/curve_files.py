@@ -50,9 +50,10 @@ def read_curve_files(spark: SparkSession, path: str | list[str], sep: str = ";",
     lines are left out.
     """
     options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    # The text source reads lines as they are; their bytes are decoded here.
     lines = (
-        spark.read.option("encoding", encoding).text(path)
-        .select("value", F.col("_metadata.file_path").alias("source_file"))
+        spark.read.text(path)
+        .select(F.decode(F.col("value").cast("binary"), encoding).alias("value"), F.col("_metadata.file_path").alias("source_file"))
         .where((F.trim("value") != "") & ~F.lower("value").rlike(rf'^\W*horodate"?\s*({re.escape(sep)}|$)'))
     )
     raw = lines.select("source_file", F.col("value").alias("line_text"),
