@@ -42,6 +42,7 @@ def stream_daily_totals(spark: SparkSession, base_dir: str, root: str | None = N
     root = root or fresh_dir(spark, "stream-daily")
     job = DailyTotalsStream(spark, root)
     run_to_end(job.start(_source(spark, base_dir, max_files_per_trigger), checkpoint or f"{root}/_checkpoint"))
+    job.close_days(end_of_input=True)
     return job.result()
 
 

@@ -115,6 +115,10 @@ class DailyTotalsStream:
     the clock has passed is summed from the open-days table and written to
     the output, once. Lines that are invalid, admitted too late, or for a day
     already emitted are counted per batch in ``dropped``.
+
+    A run over the input that is there now may read files in any order, so no
+    day closes before all of them are read: ``close_days`` is called after the
+    run. At the end of the input it closes every day still open.
     """
 
     def __init__(self, spark: SparkSession, root: str, close_after: timedelta = timedelta(hours=72),
@@ -128,6 +132,7 @@ class DailyTotalsStream:
         self.dropped_path = f"{self.root}/dropped"
         self.close_after_us = int(close_after.total_seconds() * 1_000_000)
         self.disorder_us = int(allowed_disorder.total_seconds() * 1_000_000)
+        self.close_in_batches = True
 
     def _close_time(self, day):
         return F.timestamp_micros(F.unix_micros(local_midnight(F.date_add(day, 1))) + F.lit(self.close_after_us))
@@ -180,25 +185,40 @@ class DailyTotalsStream:
         batch_max = batch.agg(F.max(F.unix_micros("received_at")).alias("m")).first()["m"]
         known = [v for v in (seen_max, batch_max) if v is not None]
         clock = max(known) if known else None
-        closed_through = closed_before
-        if clock is not None:
-            # Last day whose close time the arrival clock has passed.
+        closed_through = self._close_until(clock, closed_before) if self.close_in_batches else closed_before
+        self._write_clock(clock, closed_through, batch_id)
+        self.log.commit(batch_id)
+
+    def _close_until(self, clock, closed_before, last_day=None):
+        """Emit the days up to ``last_day``, by default those whose close time the arrival clock has passed; the last day emitted."""
+        if last_day is None and clock is not None:
             horizon = F.timestamp_micros(F.lit(clock - self.disorder_us - self.close_after_us))
-            wm = self.spark.range(1).select(F.date_sub(local_date(horizon), 1).alias("d")).first()["d"]
-            if closed_before is None or wm > closed_before:
-                closed_through = wm
-        if closed_through is not None and (closed_before is None or closed_through > closed_before):
-            first = closed_before + timedelta(days=1) if closed_before is not None else None
-            self._emit(first, closed_through)
+            last_day = self.spark.range(1).select(F.date_sub(local_date(horizon), 1).alias("d")).first()["d"]
+        if last_day is None or closed_before is not None and last_day <= closed_before:
+            return closed_before
+        self._emit(closed_before + timedelta(days=1) if closed_before is not None else None, last_day)
+        return last_day
+
+    def _write_clock(self, clock, closed_through, batch_id: int) -> None:
         (
-            self.spark.createDataFrame(
-                [(clock, closed_through)], "max_received_us bigint, closed_through date"
-            )
+            self.spark.createDataFrame([(clock, closed_through)], "max_received_us bigint, closed_through date")
             .withColumn("batch", F.lit(batch_id))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch").parquet(self.clock_path)
         )
-        self.log.commit(batch_id)
+
+    def close_days(self, end_of_input: bool = False) -> None:
+        """Emit the days that can close after a run; at the end of the input, all that are open.
+
+        A call that was stopped can be repeated: it writes the same days again.
+        """
+        last = self.log.last()
+        if last is None or not self.open_days._exists(self.open_days.table_path):
+            return
+        clock, closed_before = self._clock()
+        newest = self.open_days._days(self.open_days.table_path).agg(F.max("day").alias("d")).first()["d"] if end_of_input else None
+        if not end_of_input or newest is not None:
+            self._write_clock(clock, self._close_until(clock, closed_before, newest), last)
 
     def _emit(self, first_day, last_day) -> None:
         if not self.open_days._exists(self.open_days.table_path):
@@ -216,6 +236,7 @@ class DailyTotalsStream:
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
+        self.close_in_batches = not available_now
         return _start(stream, self.process, checkpoint, available_now, processing_time)
 
     def result(self) -> DataFrame:

@@ -71,6 +71,7 @@ def test_daily_totals_stream_emits_each_day_once(spark, scratch):
     files = _split_files(spark, scratch)
     job = DailyTotalsStream(spark, os.path.join(scratch, "sink"))
     _run_in_two_steps(spark, scratch, job, files)
+    job.close_days(end_of_input=True)
     result = job.result()
     assert result.groupBy("meter_ref", "day").count().where(F.col("count") > 1).count() == 0
     assert_same_rows(result, duck(data_dir(BASE)), reference_sql("stream_daily_totals"))
@@ -78,6 +79,25 @@ def test_daily_totals_stream_emits_each_day_once(spark, scratch):
     assert dropped.get("invalid", 0) > 0
 
 
+def test_daily_totals_in_any_file_order(spark, scratch):
+    """Made-up lines: the later delivery is read first, and the last day is still open when the input ends."""
+    lines = spark.read.parquet(f"{data_dir(BASE)}/meter_reads.parquet")
+    src = os.path.join(scratch, "incoming")
+    os.makedirs(src)
+    for rank, (day, received) in enumerate([("2024-06-20", "2024-06-21"), ("2024-06-01", "2024-06-02")]):
+        row = lines.limit(1).selectExpr(
+            f"{rank} AS read_id", "'1' AS meter_ref", "'T' AS channel", f"'{day} 10:00:00' AS ts_text", "'5' AS value_text", "'Wh' AS unit",
+            "'R' AS status", "'f' AS file_name", f"TIMESTAMP '{received} 00:00:00' AS received_at", "'' AS remark")
+        row.coalesce(1).write.parquet(part := os.path.join(scratch, f"part{rank}"))
+        name = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+        _copy_in_order(os.path.join(part, name), src, rank)
+    job = DailyTotalsStream(spark, os.path.join(scratch, "sink"))
+    run_to_end(job.start(read_lines_stream(spark, src, max_files_per_trigger=1), os.path.join(scratch, "checkpoint")))
+    job.close_days(end_of_input=True)
+    job.close_days(end_of_input=True)
+    assert sorted((str(r["day"]), r["n"], r["total_wh"]) for r in job.result().collect()) == [("2024-06-01", 1, 5.0), ("2024-06-20", 1, 5.0)]
+
+
 def test_power_alerts_stream_never_repeats(spark, scratch):
     files = _split_files(spark, scratch)
     versions = meter_versions(read_table(spark, data_dir(BASE), "meters"))
