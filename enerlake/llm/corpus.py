@@ -20,7 +20,21 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back, so a lost executor costs no recomputation."""
-    return materialize(df, fresh_dir(df.sparkSession, label))
+    folder = fresh_dir(df.sparkSession, label)
+    table = materialize(df, folder)
+    table.written_to = folder
+    return table
+
+
+def removed(*tables: DataFrame) -> None:
+    """Delete tables that ``written`` has made, once the tables that need them are written too.
+
+    The folders are new ones of this run, so a long job keeps only what its next steps read.
+    """
+    for table in tables:
+        jvm = table.sparkSession.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(table.written_to)
+        folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def numbered(docs: DataFrame, *columns: Column | str) -> DataFrame:

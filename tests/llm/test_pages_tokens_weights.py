@@ -73,7 +73,8 @@ def test_weight_is_the_ratio_of_two_models(spark):
     def shares(of: list[str | None]) -> list[float]:
         n = Counter(b for t in of for b in buckets(t or ""))
         parts = [range(GRAM_BUCKETS), range(GRAM_BUCKETS, GRAM_BUCKETS + REPEAT_BUCKETS)]
-        return [math.log((n[b] + 1) / (sum(n[x] for x in part) + len(part))) for part in parts for b in part]
+        totals = [sum(n[b] for b in part) + len(part) for part in parts]
+        return [math.log((n[b] + 1) / total) for part, total in zip(parts, totals) for b in part]
 
     good, raw = shares(target), shares(texts)
     mean = lambda t: sum(good[b] - raw[b] for b in buckets(t)) / len(buckets(t)) if t else 0.0
