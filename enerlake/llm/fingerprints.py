@@ -7,25 +7,21 @@ from pyspark.sql import functions as F
 
 from enerlake.llm.corpus import documents, numbered, written
 
-#: A paragraph is a line; lines are also cut at the first sentence end after 150 characters. Where none comes for long, they
-#: end at white space after one of a few letters, which finds the same places again behind an insertion, or at any white space.
-PARAGRAPH = "|".join([r"[^\n]{150,400}?[.!?。！？]+", r"[^\n]{150,400}?[a-d]\s", r"[^\n]{150,400}?\s", r"[^\n]{1,400}"])
-#: So many characters at the start of a text are cut into pieces of a word or two, so that short texts have several digests too.
-OPENING = 120
-PIECE = r"[^\n]{8,16}?\s|[^\n]{1,16}"
+#: A paragraph is a line; lines are also cut after 30 characters or more, at the first white space after one of a few letters.
+#: Such places are found again behind an insertion. Where none comes within 90 characters, any white space will do.
+PARAGRAPH = "|".join([r"[^\n]{30,90}?[a-d]\s", r"[^\n]{30,90}?\s", r"[^\n]{1,90}"])
 #: Each digest is put into one cell of each of the sketch's parts.
 PARTS = 3
-#: Cells of each part in the sketch that is a text's fingerprint, which is also the first to be compared.
+#: Cells of each part in the sketch that is a text's fingerprint, and in the first sketches that two texts are compared by.
 WIDTH = 16
+COMPARED_WIDTH = 64
 #: Times that each part is searched for cells with a single digest; a sketch that is large enough needs fewer.
 ROUNDS = 3
 
 
 def paragraph_digests(text: Column) -> Column:
-    """64-bit digests of a text's different paragraphs and of the pieces of its opening."""
-    pieces = F.regexp_extract_all(F.substring(text, 1, OPENING), F.lit(PIECE), 0)
-    rest = F.regexp_extract_all(F.substr(text, F.lit(OPENING + 1)), F.lit(PARAGRAPH), 0)
-    return F.array_distinct(F.transform(F.concat(pieces, rest), lambda p: F.xxhash64(p)))
+    """64-bit digests of a text's different paragraphs."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), 0), lambda p: F.xxhash64(p)))
 
 
 def cell_of(digest: Column, part: int, width: int) -> Column:
@@ -77,7 +73,7 @@ def peeled(cells: DataFrame, keys: list[str], width: int) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("found").alias("n_found"), F.max("cell").alias("left")).select(*keys, "n_found", (F.col("left") < 0).alias("complete"))
 
 
-def likeness(pairs: DataFrame, width: int = WIDTH) -> DataFrame:
+def likeness(pairs: DataFrame, width: int = COMPARED_WIDTH) -> DataFrame:
     """Share of paragraphs that two texts have in common, from their subtracted sketches.
 
     ``pairs`` has row_no, kind and the digests of two texts, ``one`` and ``other``. Sketches
@@ -92,9 +88,9 @@ def likeness(pairs: DataFrame, width: int = WIDTH) -> DataFrame:
             F.transform("one", lambda d: F.struct(d.alias("digest"), F.lit(1).cast("long").alias("n"))),
             F.transform("other", lambda d: F.struct(d.alias("digest"), F.lit(-1).cast("long").alias("n"))))).alias("x")).select(*keys, "x.*")
         read = peeled(sketch_cells(signed, keys, width), keys, width)
-        tried = written(left.join(read, keys, "left").select(
+        tried = written(left.select(*keys, total.alias("total")).join(read, keys, "left").select(
             *keys, F.coalesce("complete", F.lit(True)).alias("complete"),
-            F.when(total == 0, 1.0).otherwise(1 - F.coalesce("n_found", F.lit(0)) / total).alias("likeness")), "peeled-sketches")
+            F.when(F.col("total") == 0, 1.0).otherwise(1 - F.coalesce("n_found", F.lit(0)) / F.col("total")).alias("likeness")), "peeled-sketches")
         found = tried.where("complete").drop("complete")
         done = found if done is None else done.unionByName(found)
         failed = tried.where("NOT complete").select(*keys)
@@ -105,32 +101,36 @@ def likeness(pairs: DataFrame, width: int = WIDTH) -> DataFrame:
 
 def fingerprint(digests: Column, width: int = WIDTH) -> Column:
     """A small sketch of PARTS * width cells as text, equal for equal texts: the cells' digests and checks, as hexadecimals."""
-    def cell(i: Column) -> Column:
-        part = (i / width).cast("int")
-        mine = F.filter(digests, lambda d: F.pmod(F.xxhash64(d, part), F.lit(width)) + part * width == i)
-        zero = F.lit(0).cast("long")
-        return F.concat(F.lpad(F.hex(F.aggregate(mine, zero, lambda a, d: a.bitwiseXOR(d))), 16, "0"),
-                        F.lpad(F.hex(F.aggregate(mine, zero, lambda a, d: a.bitwiseXOR(check_of(d)))), 16, "0"))
+    placed = F.transform(digests, lambda d: F.struct(d.alias("digest"), check_of(d).alias("check"), *(cell_of(d, p, width).alias(f"cell_{p}") for p in range(PARTS))))
+    zero = F.lit(0).cast("long")
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PARTS * width - 1)), cell), "")
+    def cells(all_: Column, part: int) -> Column:
+        def cell(i: Column) -> Column:
+            mine = F.filter(all_, lambda x: x[f"cell_{part}"] == i)
+            return F.concat(*(F.lpad(F.hex(F.aggregate(mine, zero, lambda a, x: a.bitwiseXOR(x[c]))), 16, "0") for c in ("digest", "check")))
 
+        return F.array_join(F.transform(F.sequence(F.lit(part * width), F.lit((part + 1) * width - 1)), cell), "")
 
-def with_next_text(rows: DataFrame, slice_docs: int = 1000) -> DataFrame:
+    return F.transform(F.array(placed), lambda all_: F.concat(*(cells(all_, part) for part in range(PARTS))))[0]
+
+
+def with_next_text(rows: DataFrame, slice_docs: int = 1000, most_slices: int = 500_000) -> DataFrame:
     """Add next_text: the text of the row with the next smaller row_no; the last row gets the first one's.
 
     Rows are cut into slices of neighbouring numbers. The top row of each slice is also put
-    under the slice above, so each text is shuffled once and no task sorts more than a slice.
+    under the slice above, so each text is shuffled once and no task sorts more than a slice. Every task is sent the
+    numbers of these rows, ``most_slices`` at most; slices of a larger table are larger.
     """
     low, high, n = rows.agg(F.min("row_no"), F.max("row_no"), F.count(F.lit(1))).first()
     if not n:
         return rows.withColumn("next_text", F.lit(None).cast("string"))
-    step = max(1, (high - low + 1) * slice_docs // n)
+    step = -(-(high - low + 1) * max(slice_docs, -(-n // most_slices)) // n)
     sliced = rows.withColumn("slice", F.floor((F.col("row_no") - low) / F.lit(step)))
     tops = sliced.groupBy("slice").agg(F.max("row_no").alias("row_no"))
     above = (tops.select("row_no", F.lag("slice").over(Window.orderBy(F.desc("slice"))).alias("slice_above"), "slice")
              .withColumn("slice_above", F.coalesce("slice_above", F.min("slice").over(Window.partitionBy()))).drop("slice"))
     # The very first row follows the last one, so it is put below the lowest slice.
-    lent = (sliced.drop("slice").join(above, "row_no").withColumnRenamed("slice_above", "slice").withColumn("lent", F.lit(1)))
+    lent = (sliced.drop("slice").join(F.broadcast(above), "row_no").withColumnRenamed("slice_above", "slice").withColumn("lent", F.lit(1)))
     window = Window.partitionBy("slice").orderBy("lent", F.desc("row_no"))
     return (sliced.withColumn("lent", F.lit(0)).unionByName(lent)
             .withColumn("next_text", F.lead("text").over(window)).where("lent = 0").drop("lent", "slice"))
