@@ -179,7 +179,7 @@ def baseload_monthly(clean: DataFrame, night_hours: tuple[int, ...] = (1, 2, 3,
     )
 
 
-def distinct_meters_daily(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_meters_daily(clean: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Readings and approximate distinct meters per local day.
 
     HyperLogLog++ sketches merge map-side, so a day's meters are never

@@ -115,17 +115,6 @@ def reads_with_contract(clean: DataFrame, versions: DataFrame) -> DataFrame:
     return attach_contract(reads, versions).select("meter_ref", "channel", "ts", "value_wh", *CONTRACT_FIELDS)
 
 
-def reads_without_contract(clean: DataFrame, versions: DataFrame) -> DataFrame:
-    """Count of clean readings no version covers, per meter (side output)."""
-    reads = clean.select("meter_ref", "channel", "ts", local_date("ts").alias("day"))
-    covered = attach_contract(reads, versions).select("meter_ref", "channel", "ts")
-    return (
-        reads.join(covered, ["meter_ref", "channel", "ts"], "left_anti")
-        .groupBy("meter_ref")
-        .agg(F.count(F.lit(1)).alias("n_uncovered"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    )
-
-
 def minute_energy(clean: DataFrame, *keys: str) -> DataFrame:
     """Exact energy per meter, local day and minute of the day, and further ``keys``.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enerlake.functions.localtime import MICROS_PER_DAY, local_date, wall_to_instant
+from enerlake.functions.localtime import MICROS_PER_DAY, wall_to_instant
 from enerlake.functions.values import EXACT_TYPE
 from enerlake.operators.consumption import half_hourly
 from enerlake.settings import fresh_dir
