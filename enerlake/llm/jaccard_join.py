@@ -107,11 +107,28 @@ def verified(pairs: DataFrame, signed: DataFrame, rows: DataFrame, words: int, p
     return passing(close, _sets(rows.select("row_no", "text").join(wanted, "row_no"), words), alike, percent)
 
 
-def possible(one: str, other: str, percent: int) -> Column:
-    """Length and positional filter for two sets that share the n-gram at ``at`` of their orders."""
-    need = f"{percent} * ({one}.n + {other}.n)"
+def possible(one: str, other: str, percent: int, first: bool) -> Column:
+    """Length and positional filter for two sets that share the n-gram at ``at`` of their orders.
+
+    With ``first``, it is taken for the first one they share. Sets that share several n-grams of their
+    prefixes meet at each of them, the first included, so a pair refused at a later one isn't lost.
+    """
+    before = "0" if first else f"least({one}.at, {other}.at)"
     return F.expr(f"100 * least({one}.n, {other}.n) >= {percent} * greatest({one}.n, {other}.n) AND "
-                  f"{100 + percent} * (least({one}.at, {other}.at) + least({one}.n - {one}.at, {other}.n - {other}.at)) >= {need}")
+                  f"{100 + percent} * ({before} + least({one}.n - {one}.at, {other}.n - {other}.at)) >= {percent} * ({one}.n + {other}.n)")
+
+
+def leaders(postings: DataFrame, turn: int) -> DataFrame:
+    """Up to three postings of each n-gram: those of the set with fewest rarer n-grams, and of two pseudorandom ones.
+
+    The first is the closest to what a group of near copies has in common, so most of the group links with it.
+    """
+    name = F.xxhash64("node", F.lit(turn))
+    orders = [F.shiftleft(F.col("at").cast("long"), 32) + F.shiftrightunsigned(name, 32), name, -name]
+    columns = ("node", "n", "at", "root")
+    chosen = postings.groupBy("gram").agg(*(F.min_by(c, order).alias(f"{c}_{i}") for i, order in enumerate(orders) for c in columns))
+    each = F.array_distinct(F.array(*(F.struct(*(F.col(f"{c}_{i}").alias(c) for c in columns)) for i in range(len(orders)))))
+    return chosen.select("gram", F.inline(each))
 
 
 def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -145,13 +162,10 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
             held = postings.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
             open_ = held.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
             held = written(held.join(open_, "gram"), "open-postings")
-        if turn < 2:
-            order = F.xxhash64("node", F.pmod("gram", F.lit(3)), F.lit(turn))
-            first = held.groupBy("gram").agg(*(F.min_by(c, order).alias(c) for c in ("node", "n", "at", "root")))
-        else:
-            first = held
-        pairs = written(held.alias("x").join(first.alias("y"), "gram")
-                 .where((F.col("x.root") != F.col("y.root")) & ((F.col("x.node") < F.col("y.node")) | F.lit(turn < 2)) & possible("x", "y", percent))
+        last = turn == 2
+        others = held if last else leaders(held, turn)
+        pairs = written(held.alias("x").join(others.alias("y"), "gram")
+                 .where((F.col("x.root") != F.col("y.root")) & ((F.col("x.node") < F.col("y.node")) | F.lit(not last)) & possible("x", "y", percent, last))
                  .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "shingle-pairs")
         if pairs.isEmpty():
             continue
