@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enerlake.operators import clustering, consumption, contracts, costs, curve_forecast, curves, forecast, load_curves, quality, readings, register, series, weather
+from enerlake.operators import batteries, clustering, consumption, contracts, costs, curve_forecast, curves, forecast, load_curves, quality, readings, register, series, weather
 from enerlake.operators.outages import common_outages
 from enerlake.settings import fresh_dir
 from enerlake.sources.tables import materialize, read_table, spread_narrow_scan
@@ -191,6 +191,13 @@ def tariff_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return costs.tariff_comparison(_contract_energy(spark, base_dir), hours, prices)
 
 
+def battery_savings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a home battery would save each meter with off-peak prices, per month."""
+    days = batteries.battery_days(_clean(spark, base_dir), _versions(spark, base_dir), read_table(spark, base_dir, "tariff_hours"))
+    days = materialize(days, fresh_dir(spark, "battery-days"))
+    return batteries.battery_savings(days, read_table(spark, base_dir, "tariff_prices"))
+
+
 def power_exceedance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Half-hours per meter and month above the subscribed power."""
     return contracts.power_exceedance(_with_contract(spark, base_dir))
