@@ -140,8 +140,8 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     Returns (row_no, doc_id, n_shingles, component_no, component_id), one row per input row: the group's smallest
     row_no and its doc_id. Rows that repeat a doc_id, or have none, are documents of their own.
 
-    Equal sets are one node. Nodes that share an n-gram of their prefixes may be alike. Of a bucket of such nodes, each
-    is first compared with one leader; buckets follow three different orders to choose it, so a large group of near copies becomes one component
+    Equal sets are one node. Nodes that share an n-gram of their prefixes may be alike. The nodes of such a bucket
+    are first compared with up to three ``leaders`` only, twice, so a large group of near copies becomes one component
     after a number of comparisons that grows with the group, not its square. Then all pairs between different
     components are compared that the filters leave, so no link that matters is lost.
     """

@@ -91,6 +91,28 @@ def test_links_equal_brute_force(docs):
     assert by_id(linked(docs), "n_shingles", "component_id") == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_large_group_of_near_copies_is_linked_as_by_comparing_all_pairs(spark):
+    """Made-up copies of one text with up to four words changed: some link with the original, some only with each other, some with none."""
+    random = np.random.default_rng(5)
+    original = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(150):
+        copy = list(original)
+        for at in random.integers(0, 120, random.integers(0, 5)):
+            copy[at] = f"x{random.integers(0, 3)}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[k:k + 3]) for k in range(118)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert by_id(linked(docs, 3, 90), "n_shingles", "component_id") == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
 def test_suffix_filter_keeps_all_alike_sets():
     random = np.random.default_rng(3)
     for size in (1, 40, 900, 100_000):  # the last has ranges with over 255 members
