@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import mixed_sources, without_common_lines, without_near_copies
+from enerlake.llm import repeated_text
 from enerlake.llm.exact_dedup import text_identities
 from enerlake.llm.fingerprints import likeness, paragraph_digests, with_next_text
 from enerlake.llm.html_text import main_text
@@ -136,6 +137,26 @@ def test_bytes_of_earlier_documents_go(docs):
     assert {i: (bytes(k), n, s) for i, (k, n, s) in got.items()} == expected
 
 
+def test_pieces_around_a_common_passage_are_not_searched_in_one_task(spark, monkeypatch):
+    # made-up documents: one passage in all of them, between letters that differ
+    random = np.random.default_rng(11)
+    letters = lambda n: "".join(random.choice(list("abcdefgh"), n))
+    texts = [letters(40) + "The same forty-nine characters stand in all of it" + letters(40) for _ in range(300)]
+    texts += [t[:70] + letters(30) for t in texts[:40]] + [letters(9) + t[25:] for t in texts[40:80]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = by_id(without_repeats(docs), "kept", "n_removed", "n_spans")
+    search, most = repeated_text.repeated_strings, 2000
+
+    def bounded(pieces, length):
+        assert sum(map(len, pieces)) <= 2 * most
+        return search(pieces, length)
+
+    monkeypatch.setattr(repeated_text, "INDEX_BYTES", most)
+    monkeypatch.setattr(repeated_text, "repeated_strings", bounded)
+    assert by_id(without_repeats(docs), "kept", "n_removed", "n_spans") == expected
+    assert sum(n > 0 for _, n, _ in expected.values()) >= 80
+
+
 def test_chunks_hold_every_string_once():
     random = np.random.default_rng(5)
     for data in (b"", b"ab", b"x" * 49, b"x" * 50, b"ab" * 900, bytes(random.integers(97, 101, 5000, dtype=np.uint8))):
