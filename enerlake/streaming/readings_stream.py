@@ -155,23 +155,26 @@ class DailyTotalsStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return
-        cached = _persisted(batch)
+        seen_max, closed_before = self._clock()
+        # Kept with their fate: a filter on it would otherwise reach the raw lines and type each of them many times.
+        lines = _persisted(self._with_fate(batch, closed_before))
         try:
-            self._apply(cached, batch_id)
+            self._apply(lines, batch_id, seen_max, closed_before)
         finally:
-            cached.unpersist()
+            lines.unpersist()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen_max, closed_before = self._clock()
-        lines = validate_lines(batch).withColumn("day", local_date("ts"))
-        admitted_rule = F.col("reason").isNull() & (F.col("received_at") <= self._close_time(F.col("day")))
+    def _with_fate(self, batch: DataFrame, closed_before) -> DataFrame:
+        """Typed lines with why they are dropped, null for admitted ones."""
+        lines = validate_lines(batch).withColumn("day", local_date("ts")).withColumn("closes", self._close_time(F.col("day")))
         already_closed = F.lit(False) if closed_before is None else (F.col("day") <= F.lit(closed_before))
         fate = (
             F.when(F.col("reason").isNotNull(), F.lit("invalid"))
-            .when(~admitted_rule, F.lit("late"))
+            .when(~(F.col("received_at") <= F.col("closes")), F.lit("late"))
             .when(already_closed, F.lit("after_close"))
         )
-        lines = lines.withColumn("fate", fate)
+        return lines.select(*CLEAN_COLUMNS, fate.alias("fate"))
+
+    def _apply(self, lines: DataFrame, batch_id: int, seen_max, closed_before) -> None:
         (
             lines.where(F.col("fate").isNotNull())
             .groupBy("fate").agg(F.count(F.lit(1)).alias("n_lines"))
@@ -182,7 +185,7 @@ class DailyTotalsStream:
         admitted = lines.where(F.col("fate").isNull()).select(*CLEAN_COLUMNS)
         self.open_days.merge_valid(admitted, batch_id)
 
-        batch_max = batch.agg(F.max(F.unix_micros("received_at")).alias("m")).first()["m"]
+        batch_max = lines.agg(F.max(F.unix_micros("received_at")).alias("m")).first()["m"]
         known = [v for v in (seen_max, batch_max) if v is not None]
         clock = max(known) if known else None
         closed_through = self._close_until(clock, closed_before) if self.close_in_batches else closed_before

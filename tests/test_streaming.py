@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import os
 import shutil
 
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from enerlake.operators.contracts import meter_versions
 from enerlake.operators.reference_sql import reference_sql
 from enerlake.sources.tables import read_table
+from enerlake.sources.delimited import METER_READS_TEXT_SCHEMA
+from enerlake.streaming import readings_stream
 from enerlake.streaming.readings_stream import (
     DailyTotalsStream,
     PowerAlertsStream,
@@ -106,3 +110,16 @@ def test_power_alerts_stream_never_repeats(spark, scratch):
     result = job.result()
     assert result.groupBy("meter_ref", "ts").count().where(F.col("count") > 1).count() == 0
     assert_same_rows(result, duck(data_dir(BASE)), reference_sql("stream_power_alerts"))
+
+
+def test_daily_totals_keep_typed_lines(spark, tmp_path, monkeypatch):
+    """Kept raw, each line would be typed again for every filter."""
+    kept = []
+    monkeypatch.setattr(readings_stream, "_persisted", lambda df: kept.append(df.columns) or df.persist())
+    # a made-up reading
+    line = (1, "7", "T", "2024-01-05 10:30:00", "12", "Wh", "R", "a.csv", datetime(2024, 1, 5, 12), None)
+    job = readings_stream.DailyTotalsStream(spark, str(tmp_path))
+    job.process(spark.createDataFrame([line], METER_READS_TEXT_SCHEMA), 0)
+    job.close_days(end_of_input=True)
+    assert [(r["n"], r["total_wh"]) for r in job.result().collect()] == [(1, 12.0)]
+    assert "value_wh" in kept[0] and "value_text" not in kept[0]
