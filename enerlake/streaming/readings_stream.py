@@ -273,16 +273,16 @@ class PowerAlertsStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return
-        cached = _persisted(batch)
+        # Typed lines are kept, not raw ones: the filter on validity would otherwise type each line many times.
+        typed = _persisted(validate_lines(batch.where(F.col("channel") == F.lit(consumption.WHOLE_METER_CHANNEL)))
+                           .select("meter_ref", "ts", "read_id", "value_wh", "received_at", "reason"))
         try:
-            self._apply(cached, batch_id)
+            self._apply(typed, batch_id)
         finally:
-            cached.unpersist()
+            typed.unpersist()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        valid = validate_lines(batch).where(
-            F.col("reason").isNull() & (F.col("channel") == F.lit(consumption.WHOLE_METER_CHANNEL))
-        )
+    def _apply(self, typed: DataFrame, batch_id: int) -> None:
+        valid = typed.where(F.col("reason").isNull())
         lines = valid.select("meter_ref", "ts", "read_id", "value_wh", "received_at", local_date("ts").alias("day"))
         covered = contracts.attach_contract(lines, self.versions)
         avg_kw = F.col("value_wh") * F.lit(2.0) / F.lit(1000.0)

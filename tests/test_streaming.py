@@ -123,3 +123,17 @@ def test_daily_totals_keep_typed_lines(spark, tmp_path, monkeypatch):
     job.close_days(end_of_input=True)
     assert [(r["n"], r["total_wh"]) for r in job.result().collect()] == [(1, 12.0)]
     assert "value_wh" in kept[0] and "value_text" not in kept[0]
+
+
+def test_power_alerts_keep_typed_lines(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(readings_stream, "_persisted", lambda df: kept.append(df.columns) or df.persist())
+    # a made-up reading of 24 kW, and a contract of 9 kVA
+    line = (1, "7", "T", "2024-01-05 10:30:00", "12000", "Wh", "R", "a.csv", datetime(2024, 1, 5, 12), None)
+    contract = ("7", datetime(2024, 1, 1).date(), None, "RES1", "P1", 9, "BASE", None, "S1")
+    versions = spark.createDataFrame([contract], "meter_ref string, valid_from date, valid_to date, profile string, power_band string, "
+                                     "subscribed_kva int, tariff string, offpeak_code string, station_id string")
+    job = readings_stream.PowerAlertsStream(spark, str(tmp_path), versions)
+    job.process(spark.createDataFrame([line], METER_READS_TEXT_SCHEMA), 0)
+    assert [(r["avg_kw"], r["subscribed_kva"]) for r in job.result().collect()] == [(24.0, 9)]
+    assert "value_wh" in kept[0] and "value_text" not in kept[0]
