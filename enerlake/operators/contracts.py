@@ -12,6 +12,8 @@ broadcasts the segments when their measured size is small.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ CONTRACT_FIELDS = ["profile", "power_band", "subscribed_kva", "tariff", "offpeak
 # Band label of a profile's curve pooled over all its published bands.
 POOLED_BANDS = "*"
 
+MINUTES_PER_DAY = 1440
+
 # Largest tariff schedule table broadcast to every task.
 MAX_BROADCAST_SCHEDULE_ROWS = 100_000
 
@@ -115,17 +119,30 @@ def reads_with_contract(clean: DataFrame, versions: DataFrame) -> DataFrame:
     return attach_contract(reads, versions).select("meter_ref", "channel", "ts", "value_wh", *CONTRACT_FIELDS)
 
 
-def minute_energy(clean: DataFrame, *keys: str) -> DataFrame:
-    """Exact energy per meter, local day and minute of the day, and further ``keys``.
+def window_steps(tariff_hours: DataFrame) -> Column:
+    """For every minute of the day, the last minute until then at which an off-peak window of any schedule starts or ends.
 
-    What depends on the contract and the time of day can start from here: a
-    meter that delivers every second is summed before its rows meet the
-    contracts, and a half-hourly one has 48 rows a day.
+    Minutes with the same value (0 before the first) lie in the same windows, whatever the schedule.
     """
-    minute = local_time_of_day_minutes("ts").alias("minute")
-    return clean.groupBy("meter_ref", local_date("ts").alias("day"), minute, *keys).agg(
-        F.sum(F.col("value_wh").cast(EXACT_TYPE)).alias("wh")
-    )
+    ends = tariff_hours.select(F.explode(F.array(hhmm_minutes("start_hhmm"), hhmm_minutes("end_hhmm"))).alias("m"))
+    last = lambda minute: F.coalesce(F.array_max(F.filter("ends", lambda m: m <= minute)), F.lit(0))
+    minutes = F.sequence(F.lit(0), F.lit(MINUTES_PER_DAY - 1))
+    return ends.agg(F.collect_set("m").alias("ends")).select(F.transform(minutes, last)).scalar()
+
+
+def minute_energy(clean: DataFrame, tariff_hours: DataFrame, *keys: str) -> DataFrame:
+    """Exact energy per meter, local day and part of the day, and further ``keys``.
+
+    What depends on the contract and the time of day can start from here. A part of the day is named by its first
+    ``minute`` and ends where a window of some schedule starts or ends (``window_steps``), so a meter has a few rows a
+    day before its rows meet the contracts, however often it delivers.
+
+    Readings always have a day. Saying so keeps Spark from testing it in the scan, which would type every line twice.
+    """
+    day = F.coalesce(local_date("ts"), F.lit(date(1970, 1, 1))).alias("day")
+    minute = F.get(window_steps(tariff_hours), local_time_of_day_minutes("ts")).alias("minute")
+    rows = clean.select("meter_ref", day, minute, *keys, F.col("value_wh").cast(EXACT_TYPE).alias("wh"))
+    return rows.groupBy("meter_ref", "day", "minute", *keys).agg(F.sum("wh").alias("wh"))
 
 
 def schedules(tariff_hours: DataFrame) -> DataFrame:
@@ -145,7 +162,7 @@ def in_windows(windows: Column, minute: Column) -> Column:
 
 
 def contract_energy(minutes: DataFrame, versions: DataFrame, tariff_hours: DataFrame) -> DataFrame:
-    """Energy per minute with the contract in force and whether the minute is ``offpeak`` under it.
+    """``minute_energy`` with the contract in force and whether the minute is ``offpeak`` under it.
 
     The schedule table is small, and its size is checked before it is broadcast.
     """
@@ -160,13 +177,15 @@ def contract_energy(minutes: DataFrame, versions: DataFrame, tariff_hours: DataF
 
 
 def tariff_split_daily(energy: DataFrame) -> DataFrame:
-    """Off-peak and peak energy per meter and local day, from ``contract_energy``."""
+    """Off-peak and peak energy per meter and local day, from ``contract_energy``.
+
+    A day has one contract, so its tariff can be a key: as a maximum of texts it would make Spark sort all rows.
+    """
 
     def total(when: Column) -> Column:
         return F.coalesce(F.sum(F.when(when, F.col("wh"))).cast("double"), F.lit(0.0))
 
-    return energy.groupBy("meter_ref", "day").agg(
-        F.max("tariff").alias("tariff"),
+    return energy.groupBy("meter_ref", "day", "tariff").agg(
         total(F.col("offpeak")).alias("offpeak_wh"),
         total(~F.col("offpeak")).alias("peak_wh"),
     )

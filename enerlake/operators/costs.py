@@ -5,7 +5,7 @@ A reading under tariff ``HPHC`` belongs to the price period ``offpeak`` or
 overlap, as a newer price doesn't always close the older one: of those that
 cover a day, the one that started last is in force. A day may have no price.
 
-All jobs start from energy per meter, day and minute (``contract_energy``).
+All jobs start from energy per meter, day and part of the day (``contract_energy``).
 The price list is short: it is gathered into one array and handed to the
 tasks as a constant, so pricing needs no shuffle.
 """
@@ -63,9 +63,7 @@ def _cost(wh: Column, eur_per_kwh: Column) -> Column:
 
 def daily_cost(energy: DataFrame, tariff_prices: DataFrame) -> DataFrame:
     """Energy, price and cost per meter, local day and price period; both null where no price applies."""
-    daily = energy.groupBy("meter_ref", "day", _period().alias("period")).agg(
-        F.max("tariff").alias("tariff"), F.sum("wh").cast("double").alias("energy_wh")
-    )
+    daily = energy.groupBy("meter_ref", "day", _period().alias("period"), "tariff").agg(F.sum("wh").cast("double").alias("energy_wh"))
     price = price_on(F.col("tariff"), F.col("period"), F.col("day"))
     priced = with_prices(daily, tariff_prices).withColumn("eur_per_kwh", price).drop("prices")
     return priced.withColumn("cost_eur", _cost(F.col("energy_wh"), F.col("eur_per_kwh")))
@@ -135,7 +133,7 @@ def reading_changes(lines: DataFrame) -> DataFrame:
 
 def billed_changes(lines: DataFrame, versions: DataFrame, tariff_hours: DataFrame, tariff_prices: DataFrame) -> DataFrame:
     """Change of energy, of its cost and of the energy without a price, per billing run, meter and month."""
-    minutes = minute_energy(reading_changes(lines), "run_day")
+    minutes = minute_energy(reading_changes(lines), tariff_hours, "run_day")
     price = price_on(F.col("tariff"), _period(), F.col("day"))
     energy = contract_energy(minutes, versions, tariff_hours)
     daily = energy.groupBy("run_day", "meter_ref", "day", "tariff", "offpeak").agg(F.sum("wh").alias("wh"))
