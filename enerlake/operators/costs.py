@@ -42,6 +42,12 @@ def with_prices(df: DataFrame, tariff_prices: DataFrame) -> DataFrame:
     return with_list(df, "prices", tariff_prices.select("tariff", "period", "valid_from", "valid_to", "eur_per_kwh"))
 
 
+def price_steps(tariff_prices: DataFrame) -> Column:
+    """All days on which a price starts or ceases to apply, as one constant array; between two of them prices stay the same."""
+    ends = tariff_prices.select(F.explode(F.array("valid_from", F.date_add("valid_to", 1))).alias("d"))
+    return ends.agg(F.collect_set("d").alias("steps")).scalar()
+
+
 def price_on(tariff: Column, period: Column, day: Column) -> Column:
     """Price of one kWh in force on a day, or null, on rows made by ``with_prices``."""
     covering = F.filter(
@@ -75,9 +81,8 @@ def tariff_comparison(energy: DataFrame, tariff_hours: DataFrame, tariff_prices:
     Only days with all three prices count. ``actual_eur`` is the cost under
     the meter's own contracts on these days, null if part of it has no price.
 
-    Prices change a few times a year, so energy is first summed per meter,
-    minute of the day and set of prices. Only these few hundred rows per
-    meter are priced under every option.
+    Prices change a few times a year, so energy is first summed per meter, part of the day and time without a price
+    change. Only these few rows per meter are priced, on the first ``day`` of that time, under every option.
     """
     def option(tariff: str, code: Column, windows: Column) -> Column:
         return F.struct(F.lit(tariff).alias("tariff"), code.alias("offpeak_code"), windows.alias("windows"))
@@ -88,13 +93,13 @@ def tariff_comparison(energy: DataFrame, tariff_hours: DataFrame, tariff_prices:
     def price(tariff: str, period: str) -> Column:
         return price_on(F.lit(tariff), F.lit(period), F.col("day"))
 
-    priced = energy.groupBy("meter_ref", "day", "minute", "tariff", _period().alias("period")).agg(F.sum("wh").alias("wh"))
-    priced = with_prices(priced, tariff_prices).select(
+    since = energy.withColumn("steps", price_steps(tariff_prices)).withColumn("since", F.array_max(F.filter("steps", lambda d: d <= F.col("day"))))
+    summed = since.groupBy("meter_ref", F.col("since").alias("day"), "minute", "tariff", _period().alias("period")).agg(F.sum("wh").alias("wh"))
+    priced = with_prices(summed, tariff_prices).select(
         "meter_ref", "minute", "wh", price("BASE", "base").alias("base"), price("HPHC", "peak").alias("peak"),
         price("HPHC", "offpeak").alias("offpeak"), price_on(F.col("tariff"), F.col("period"), F.col("day")).alias("own"),
     )
-    summed = priced.groupBy("meter_ref", "minute", "base", "peak", "offpeak", "own").agg(F.sum("wh").alias("wh"))
-    each = with_list(summed, "schedules", schedules(tariff_hours)).select("*", F.explode(options).alias("o")).select("*", "o.*")
+    each = with_list(priced, "schedules", schedules(tariff_hours)).select("*", F.explode(options).alias("o")).select("*", "o.*")
     rate = (
         F.when(F.col("tariff") == F.lit("BASE"), F.col("base"))
         .when(in_windows(F.col("windows"), F.col("minute")), F.col("offpeak"))

@@ -20,6 +20,6 @@ x AS (SELECT r.*, c.*, CASE WHEN tariff = 'BASE' THEN base
                             THEN offpeak ELSE peak END AS rate
       FROM r CROSS JOIN c)
 SELECT meter_ref, tariff, offpeak_code, CAST(sum(CAST(value_wh AS DECIMAL(24,6))) AS DOUBLE) AS energy_wh,
-       sum(value_wh / 1000 * rate) AS cost_eur,
-       CASE WHEN count(eur_per_kwh) = count(*) THEN sum(value_wh / 1000 * eur_per_kwh) END AS actual_eur
+       CAST(sum(CAST(value_wh / 1000 * rate AS DECIMAL(38,12))) AS DOUBLE) AS cost_eur,
+       CASE WHEN count(eur_per_kwh) = count(*) THEN CAST(sum(CAST(value_wh / 1000 * eur_per_kwh AS DECIMAL(38,12))) AS DOUBLE) END AS actual_eur
 FROM x GROUP BY 1, 2, 3
