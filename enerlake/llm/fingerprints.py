@@ -73,6 +73,23 @@ def peeled(cells: DataFrame, keys: list[str], width: int) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("found").alias("n_found"), F.max("cell").alias("left")).select(*keys, "n_found", (F.col("left") < 0).alias("complete"))
 
 
+def signed_digests(pairs: DataFrame) -> DataFrame:
+    """Every digest of ``pairs`` as (row_no, kind, digest, n); all digests of a row_no are in one task."""
+    return pairs.repartition("row_no").select("row_no", "kind", F.explode(F.concat(
+        F.transform("one", lambda d: F.struct(d.alias("digest"), F.lit(1).cast("long").alias("n"))),
+        F.transform("other", lambda d: F.struct(d.alias("digest"), F.lit(-1).cast("long").alias("n"))))).alias("x")).select("row_no", "kind", "x.*")
+
+
+def pairs_of(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``pairs`` whose (row_no, kind) are in ``keys``.
+
+    They are joined by row_no alone. So the join leaves them in the tasks that
+    ``signed_digests`` wants them in, and long lists are shuffled once, not twice.
+    """
+    kinds = keys.groupBy("row_no").agg(F.collect_set("kind").alias("kinds"))
+    return pairs.join(kinds, "row_no").where(F.array_contains("kinds", F.col("kind"))).drop("kinds")
+
+
 def likeness(pairs: DataFrame, width: int = COMPARED_WIDTH) -> DataFrame:
     """Share of paragraphs that two texts have in common, from their subtracted sketches.
 
@@ -81,14 +98,12 @@ def likeness(pairs: DataFrame, width: int = COMPARED_WIDTH) -> DataFrame:
     row stay in the task that its digests are sent to.
     Returns (row_no, kind, likeness): 1 - differing digests / all digests; two texts without paragraphs are alike (1).
     """
-    keys, done, left = ["row_no", "kind"], None, pairs
-    total = F.size("one") + F.size("other")
+    keys, done = ["row_no", "kind"], None
+    pairs = pairs.withColumn("total", F.size("one") + F.size("other"))
+    left = pairs
     while True:
-        signed = left.repartition("row_no").select(*keys, F.explode(F.concat(
-            F.transform("one", lambda d: F.struct(d.alias("digest"), F.lit(1).cast("long").alias("n"))),
-            F.transform("other", lambda d: F.struct(d.alias("digest"), F.lit(-1).cast("long").alias("n"))))).alias("x")).select(*keys, "x.*")
-        read = peeled(sketch_cells(signed, keys, width), keys, width)
-        tried = written(left.select(*keys, total.alias("total")).join(read, keys, "left").select(
+        read = peeled(sketch_cells(signed_digests(left), keys, width), keys, width)
+        tried = written(left.select(*keys, "total").join(read, keys, "left").select(
             *keys, F.coalesce("complete", F.lit(True)).alias("complete"),
             F.when(F.col("total") == 0, 1.0).otherwise(1 - F.coalesce("n_found", F.lit(0)) / F.col("total")).alias("likeness")), "peeled-sketches")
         found = tried.where("complete").drop("complete")
@@ -96,7 +111,7 @@ def likeness(pairs: DataFrame, width: int = COMPARED_WIDTH) -> DataFrame:
         failed = tried.where("NOT complete").select(*keys)
         if failed.isEmpty():
             return done
-        left, width = left.join(failed, keys), width * 8
+        left, width = pairs_of(pairs, failed), width * 8
 
 
 def fingerprint(digests: Column, width: int = WIDTH) -> Column:
@@ -147,13 +162,15 @@ def edit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half))
     texts = (rows.withColumn("edited", edited).select(
         "row_no", "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("changed"), paragraph_digests(F.col("next_text")).alias("next")))
+        # Side by side in one column, digests that the texts have in common are compressed away.
+        F.array(*(paragraph_digests(F.col(c)) for c in ("text", "edited", "next_text"))).alias("digests")))
     texts = written(texts, "paragraph-digests")
+    own, changed, following = (F.col("digests")[i] for i in range(3))
     pairs = texts.select("row_no", F.explode(F.array(
-        F.struct(F.lit("edited").alias("kind"), F.col("own").alias("one"), F.col("changed").alias("other")),
-        F.struct(F.lit("next").alias("kind"), F.col("own").alias("one"), F.col("next").alias("other")))).alias("x")).select("row_no", "x.*")
+        F.struct(F.lit("edited").alias("kind"), own.alias("one"), changed.alias("other")),
+        F.struct(F.lit("next").alias("kind"), own.alias("one"), following.alias("other")))).alias("x")).select("row_no", "x.*")
     near = (likeness(pairs).groupBy("row_no")
             .agg(F.max(F.expr("IF(kind = 'edited', likeness, NULL)")).alias("near_edited"), F.max(F.expr("IF(kind = 'next', likeness, NULL)")).alias("near_next")))
     return texts.join(near, "row_no").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"),
+        "doc_id", "n_chars", "edited_sha256", fingerprint(own).alias("fingerprint"), fingerprint(changed).alias("edited_fingerprint"),
         "near_edited", "near_next")

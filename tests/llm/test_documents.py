@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import mixed_sources, without_common_lines, without_near_copies
 from enerlake.llm import repeated_text
 from enerlake.llm.exact_dedup import text_identities
-from enerlake.llm.fingerprints import likeness, paragraph_digests, with_next_text
+from enerlake.llm.fingerprints import likeness, pairs_of, paragraph_digests, signed_digests, with_next_text
 from enerlake.llm.html_text import main_text
 from enerlake.llm.jaccard_join import alike, linked, may_be_alike, spread
 from enerlake.llm.line_dedup import without_repeated_lines
@@ -217,6 +217,15 @@ def test_next_text_and_likeness(docs):
     assert {r["row_no"]: r["likeness"] for r in likeness(pairs, width=2).collect()} == pytest.approx(expected)
 
 
+def test_texts_compared_again_are_shuffled_once(spark, scratch):
+    spark.range(9).selectExpr("id AS row_no", "'next' AS kind", "array(id, 1L) AS one", "array(id) AS other").write.parquet(f"{scratch}/pairs")
+    pairs = spark.read.parquet(f"{scratch}/pairs")
+    again = signed_digests(pairs_of(pairs, pairs.where("row_no < 2").select("row_no", "kind")))
+    assert sorted(map(tuple, again.collect())) == [(i, "next", d, n) for i, d, n in [(0, 0, -1), (0, 0, 1), (0, 1, 1), (1, 1, -1), (1, 1, 1), (1, 1, 1)]]
+    plan = signed_digests(pairs_of(pairs.hint("merge"), pairs.select("row_no", "kind")))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 2  # one for the lists, one for the keys
+
+
 def test_short_texts_and_lines_without_sentences_have_several_digests(spark):
     random = np.random.default_rng(4)
     word = lambda: "".join(random.choice(list("abcdefghijklmnop"), 6))
