@@ -10,6 +10,10 @@ from enerlake.llm.corpus import documents, numbered, written
 #: A paragraph is a line; lines are also cut after 30 characters or more, at the first white space after one of a few letters.
 #: Such places are found again behind an insertion. Where none comes within 90 characters, any white space will do.
 PARAGRAPH = "|".join([r"[^\n]{30,90}?[a-d]\s", r"[^\n]{30,90}?\s", r"[^\n]{1,90}"])
+#: About so many of a text's paragraphs, all if it has no more, are also cut into pieces of a word or two, so that short texts have several
+#: digests too. Their own digests pick them, wherever they stand, so that versions of a text pick the same.
+CUT_FINER = 3
+WORDS = r"[^\n]{8,16}?\s|[^\n]{1,16}"
 #: Each digest is put into one cell of each of the sketch's parts.
 PARTS = 3
 #: Cells of each part in the sketch that is a text's fingerprint, and in the first sketches that two texts are compared by.
@@ -20,8 +24,13 @@ ROUNDS = 3
 
 
 def paragraph_digests(text: Column) -> Column:
-    """64-bit digests of a text's different paragraphs."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), 0), lambda p: F.xxhash64(p)))
+    """64-bit digests of a text's different paragraphs, and of the words of some."""
+    def digests(all_: Column) -> Column:
+        finer = F.filter(all_, lambda p: F.pmod(F.xxhash64(p), F.lit(1_000_000)) * F.size(all_) < CUT_FINER * 1_000_000)
+        words = F.flatten(F.transform(finer, lambda p: F.regexp_extract_all(p, F.lit(WORDS), 0)))
+        return F.array_distinct(F.transform(F.concat(all_, words), lambda p: F.xxhash64(p)))
+
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(PARAGRAPH), 0)), digests)[0]
 
 
 def cell_of(digest: Column, part: int, width: int) -> Column:
